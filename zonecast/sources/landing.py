@@ -37,7 +37,13 @@ def scan_landing_parquet(spark: SparkSession, folder: str, file_col: str = "sour
         raise EmptyLandingFolder(f"no Parquet file in landing folder {folder}")
     if file_col in df.columns:
         df = df.drop(file_col)
-    return df.withColumn(file_col, F.col("_metadata.file_name"))
+    # Zone-free Parquet timestamps read as TIMESTAMP_NTZ; in the UTC session the jobs
+    # run in, TIMESTAMP holds the same wall-clock value and is what later stages use.
+    cols = [
+        F.col(f.name).cast(T.TimestampType()).alias(f.name) if isinstance(f.dataType, T.TimestampNTZType) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols, F.col("_metadata.file_name").alias(file_col))
 
 
 def conform_trips(df: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
