@@ -251,6 +251,11 @@ def train_data_parallel(
     return best
 
 
+# Each partition trains on at least this many rows per round, so that a round is many
+# optimiser steps; small inputs train in one task, large ones across executors.
+MIN_ROWS_PER_PARTITION = 20_000
+
+
 def _training_frame(
     dataset: DataFrame, features_col: str, label_col: str, key_cols: list[str], holdout: float, seed: int
 ) -> DataFrame:
@@ -264,7 +269,8 @@ def _training_frame(
         F.col(label_col).cast("double").alias("y"),
         (hash_uniform(*keys, seed=seed + 7) < F.lit(holdout)).alias("holdout"),
     ).where(F.col("y").isNotNull() & ~F.isnan("y"))
-    parts = max(1, min(sc.defaultParallelism, 64))
+    rows = df.count()
+    parts = max(1, min(4 * sc.defaultParallelism, -(-rows // MIN_ROWS_PER_PARTITION)))
     return (
         df.repartition(parts, *keys).sortWithinPartitions(*keys).select("x", "y", "holdout")
     ).persist(StorageLevel.MEMORY_AND_DISK)
