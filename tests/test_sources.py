@@ -62,6 +62,10 @@ def _key(row):
     return tuple((v is None, str(v)) for v in row)
 
 
+def _nan_safe(rows):
+    return sorted((tuple("NaN" if v != v else v for v in r) for r in rows), key=_key)
+
+
 def test_csv_reader_matches_brute_force(spark, tmp_dir):
     with open(os.path.join(tmp_dir, "landing_2025-01_0000_000.csv"), "w") as fh:
         fh.write("\n".join(LINES) + "\n")
@@ -69,8 +73,7 @@ def test_csv_reader_matches_brute_force(spark, tmp_dir):
         fh.write("\n".join([HEADER, GOOD]) + "\n")
     got = [tuple(r) for r in landing.read_trip_csv(spark, tmp_dir).collect()]
     exp = _brute(LINES) + _brute([HEADER, GOOD])
-    norm = lambda rows: sorted((tuple("NaN" if v != v else v for v in r) for r in rows), key=_key)
-    assert norm(got) == norm(exp)
+    assert _nan_safe(got) == _nan_safe(exp)
 
 
 def test_empty_folders_are_errors(spark, tmp_dir):

@@ -145,6 +145,17 @@ _RUNS: dict[tuple[str, str], BatchRun] = {}
 _RUNS_LOCK = threading.Lock()
 
 
+def forget_runs(spark: SparkSession) -> None:
+    """Drop the shared runs of this application and release their cached stages."""
+    app = spark.sparkContext.applicationId
+    with _RUNS_LOCK:
+        for key in [k for k in _RUNS if k[0] == app]:
+            run = _RUNS.pop(key)
+            for value in run._memo.values():
+                if isinstance(value, DataFrame) and value.is_cached:
+                    value.unpersist()
+
+
 def batch_run(spark: SparkSession, folder: str) -> BatchRun:
     """The shared ``BatchRun`` of ``folder`` within the current Spark application."""
     key = (spark.sparkContext.applicationId, folder)

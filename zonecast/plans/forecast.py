@@ -84,6 +84,16 @@ _FORECASTS: dict[tuple[str, str], ForecastRun] = {}
 _LOCK = threading.Lock()
 
 
+def forget_forecasts(spark: SparkSession) -> None:
+    """Drop this application's fitted-model runs (saved models stay on storage)."""
+    app = spark.sparkContext.applicationId
+    with _LOCK:
+        for key in [k for k in _FORECASTS if k[0] == app]:
+            fr = _FORECASTS.pop(key)
+            if fr._scores is not None:
+                fr._scores.unpersist()
+
+
 def forecast_run(spark: SparkSession, folder: str) -> ForecastRun:
     key = (spark.sparkContext.applicationId, folder)
     with _LOCK:
