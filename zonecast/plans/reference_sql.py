@@ -412,4 +412,5 @@ QUERIES: dict[str, str] = {
     "ordered_stream_preview": STREAM_PREVIEW_SQL,
     "stream_closed_windows_batch": STREAM_CLOSED_BATCH_SQL,
     "stream_open_windows": STREAM_OPEN_WINDOWS_SQL,
+    "stream_expected_output": STREAM_OUTPUT_SQL,
 }
