@@ -82,12 +82,18 @@ def _select_rank(values: DataFrame, col: str, rank: int, lo, hi, is_float: bool)
             return ordered[rank - offset - 1]
 
 
-def exact_rank_values(df: DataFrame, col: str, ranks: list[int]) -> list:
-    """Values at the given 1-based ranks of the non-NULL values of ``col``."""
+def _rank_values(df: DataFrame, col: str, ranks_of_n) -> tuple[list, int]:
+    """Values at the ranks ``ranks_of_n(n)`` of the non-NULL values of ``col``, and n.
+
+    The single projected column is persisted for the few passes; the first pass gives
+    n, the NaN count and the numeric range."""
     is_float = _is_float(df, col)
     values = df.select(col).where(F.col(col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n, nan_n, lo, hi = column_profile(values, col)
+        ranks = ranks_of_n(n)
+        if n == 0:
+            return [None for _ in ranks], 0
         out = []
         for r in ranks:
             if r < 1 or r > n:
@@ -96,17 +102,19 @@ def exact_rank_values(df: DataFrame, col: str, ranks: list[int]) -> list:
                 out.append(float("nan"))
             else:
                 out.append(_select_rank(values, col, r, lo, hi, is_float))
-        return out
+        return out, n
     finally:
         values.unpersist()
 
 
+def exact_rank_values(df: DataFrame, col: str, ranks: list[int]) -> list:
+    """Values at the given 1-based ranks of the non-NULL values of ``col``."""
+    return _rank_values(df, col, lambda n: ranks)[0]
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> tuple[list, int]:
     """Nearest-rank quantiles (value at rank ceil(p·n)) and n, the non-NULL count."""
-    n = df.where(F.col(col).isNotNull()).count()
-    if n == 0:
-        return [None for _ in probs], 0
-    return exact_rank_values(df, col, [nearest_rank(p, n) for p in probs]), n
+    return _rank_values(df, col, lambda n: [nearest_rank(p, n) for p in probs])
 
 
 def approx_quantiles(df: DataFrame, col: str, probs: list[float], rank_error: float) -> tuple[list, int]:

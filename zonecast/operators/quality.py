@@ -159,16 +159,9 @@ FUNNEL_STEPS = [
 ]
 
 
-def cleaning_funnel(
-    spark: SparkSession, raw: DataFrame, cap: float, rules: CleaningRules = RULES, c: TripColumns = C
-) -> DataFrame:
-    """Rows left after each successive rule, and rows each rule removed.
-
-    Deduplication is one aggregate; the later rules are nested conditions counted in a
-    single pass over the distinct rows, so the funnel costs one shuffle in total.
-    """
-    raw_n = raw.count()
-    distinct = dedup_trips(raw)
+def funnel_metrics(cap: float, rules: CleaningRules = RULES, c: TripColumns = C) -> list[Column]:
+    """Counts over distinct rows: all of them (s2), then the survivors of each successive
+    rule (s3..s7).  Usable in ``agg`` or in ``observe`` on a write."""
     fare_ok = (F.col(c.fare) > 0) & (F.col(c.distance) > 0)
     cap_ok = F.col(c.distance) <= F.lit(float(cap))
     order_ok = F.col(c.dropoff) > F.col(c.pickup)
@@ -183,10 +176,25 @@ def cleaning_funnel(
     for p in chain:
         acc = acc & F.coalesce(p, F.lit(False))
         conds.append(acc)
-    row = distinct.agg(
-        F.count(F.lit(1)).alias("s2"), *[F.count_if(cond).alias(f"s{i + 3}") for i, cond in enumerate(conds)]
-    ).first()
-    left = [raw_n] + [int(row[f"s{i}"]) for i in range(2, 8)]
+    return [F.count(F.lit(1)).alias("s2"), *[F.count_if(cond).alias(f"s{i + 3}") for i, cond in enumerate(conds)]]
+
+
+def cleaning_funnel(
+    spark: SparkSession, raw: DataFrame, cap: float, rules: CleaningRules = RULES, c: TripColumns = C
+) -> DataFrame:
+    """Rows left after each successive rule, and rows each rule removed.
+
+    Deduplication is one aggregate; the later rules are nested conditions counted in a
+    single pass over the distinct rows, so the funnel costs one shuffle in total.
+    """
+    row = dedup_trips(raw).agg(*funnel_metrics(cap, rules, c)).first()
+    counts = {"s1": raw.count(), **{f"s{i}": int(row[f"s{i}"]) for i in range(2, 8)}}
+    return funnel_frame(spark, counts)
+
+
+def funnel_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The funnel table from step counts s1 (raw) .. s7 (clean)."""
+    left = [int(counts[f"s{i}"]) for i in range(1, 8)]
     rows = []
     for i, st in enumerate(FUNNEL_STEPS):
         removed = 0 if i == 0 else left[i - 1] - left[i]

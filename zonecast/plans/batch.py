@@ -14,7 +14,7 @@ import hashlib
 import threading
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import SPLITS, CleaningRules, FeatureSpec, SplitSpec, TripColumns
@@ -65,7 +65,7 @@ class BatchRun:
         return conform_trips(read_trip_table(self.spark, table_path(self.folder, TRIPS_TABLE)))
 
     def raw_count(self) -> int:
-        return self._once("raw_count", lambda: self.raw().count())
+        return self.funnel_counts()["s1"]
 
     def cap(self) -> tuple[float, int]:
         return self._once("cap", lambda: quality.distance_cap_exact(self.raw(), self.rules, self.cols))
@@ -80,12 +80,39 @@ class BatchRun:
         return f"{self.root}/clean_trips"
 
     def write_clean_table(self) -> str:
+        """Write the clean table once; the write also observes the row counts of the
+        raw rows, the distinct rows and the survivors of each rule, so that the funnel
+        and stage counts need no pass of their own."""
+
         def make():
-            tables.write_clean_table(self.clean(), self.clean_table_path, self.cols)
+            cap = self.cap()[0]
+            raw_obs, funnel_obs = Observation("raw_rows"), Observation("funnel")
+            raw = self.raw().observe(raw_obs, F.count(F.lit(1)).alias("s1"))
+            distinct = quality.dedup_trips(raw).observe(
+                funnel_obs, *quality.funnel_metrics(cap, self.rules, self.cols)
+            )
+            clean = (
+                distinct.transform(lambda d: quality.keep_positive_fare_distance(d, self.cols))
+                .transform(lambda d: quality.keep_distance_at_most(d, cap, self.cols))
+                .transform(lambda d: quality.keep_dropoff_after_pickup(d, self.cols))
+                .transform(lambda d: quality.keep_years(d, self.rules, self.cols))
+                .transform(lambda d: quality.impute_passengers(d, self.rules, self.cols))
+                .transform(lambda d: quality.add_duration(d, self.cols))
+                .transform(lambda d: quality.keep_duration(d, self.rules, self.cols))
+                .transform(lambda d: quality.add_pickup_date(d, self.cols))
+            )
+            tables.write_clean_table(clean, self.clean_table_path, self.cols)
+            counts = {**raw_obs.get, **funnel_obs.get}
+            self._memo["funnel_counts"] = {k: int(v) for k, v in counts.items()}
             return self.clean_table_path
 
         return self._once("clean_table", make)
 
+    def funnel_counts(self) -> dict[str, int]:
+        """Rows after each cleaning step: s1 raw, s2 distinct, ..., s7 clean."""
+        self.write_clean_table()
+        return self._memo["funnel_counts"]
+
     def clean_stored(self) -> DataFrame:
         """The stored clean table; one DataFrame per run, so its files are listed once."""
         return self._once(
@@ -93,7 +120,7 @@ class BatchRun:
         )
 
     def clean_count(self) -> int:
-        return self._once("clean_count", lambda: self.clean_stored().count())
+        return self.funnel_counts()["s7"]
 
     # -- panel and features ----------------------------------------------------
     def panel(self) -> DataFrame:
@@ -206,18 +233,19 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows left and removed after each successive cleaning rule."""
-    run = batch_run(spark, folder)
-    return quality.cleaning_funnel(spark, run.raw(), run.cap()[0], run.rules, run.cols)
+    """Rows left and removed after each successive cleaning rule (observed while the
+    clean table is written)."""
+    return quality.funnel_frame(spark, batch_run(spark, folder).funnel_counts())
 
 
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of raw, distinct, clean, panel and feature stages."""
     run = batch_run(spark, folder)
+    funnel = run.funnel_counts()
     counts = {
-        "raw": run.raw_count(),
-        "distinct": quality.dedup_trips(run.raw()).count(),
-        "clean": run.clean_count(),
+        "raw": funnel["s1"],
+        "distinct": funnel["s2"],
+        "clean": funnel["s7"],
         "panel": run.panel().count(),
         "features": run.feature_count(),
     }
