@@ -131,6 +131,10 @@ class ModelSettings:
     ridge_reg: float = 0.1
     tree_depth: int = 10
     max_bins: int = 256
+    # Smallest training rows per tree node.  Sparse zone-hour series are mostly single
+    # pickups; one-row leaves fit that noise, while 100-row leaves lose nothing on
+    # dense data and fit faster.
+    tree_min_leaf: int = 100
     forest_trees: int = 60
     boost_rounds: int = 60
     boost_depth: int = 6

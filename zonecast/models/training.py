@@ -54,13 +54,16 @@ def make_pipeline(name: str, labels: int, settings: ModelSettings = SETTINGS, sp
     s = settings
     if name in TREE_MODELS:
         est = {
-            "decision_tree": lambda: DecisionTreeRegressor(maxDepth=s.tree_depth, maxBins=bins, seed=s.seed),
+            "decision_tree": lambda: DecisionTreeRegressor(
+                maxDepth=s.tree_depth, maxBins=bins, seed=s.seed, minInstancesPerNode=s.tree_min_leaf
+            ),
             "random_forest": lambda: RandomForestRegressor(
-                numTrees=s.forest_trees, maxDepth=s.tree_depth, maxBins=bins, seed=s.seed
+                numTrees=s.forest_trees, maxDepth=s.tree_depth, maxBins=bins, seed=s.seed,
+                minInstancesPerNode=s.tree_min_leaf,
             ),
             "gbt": lambda: GBTRegressor(
                 maxIter=s.boost_rounds, maxDepth=s.boost_depth, stepSize=s.boost_step, maxBins=bins, seed=s.seed,
-                lossType="squared",
+                lossType="squared", minInstancesPerNode=s.tree_min_leaf,
             ),
         }[name]()
         stages = [label_stage(spec), fx.zone_indexer(spec), fx.tree_assembler(spec), est]
