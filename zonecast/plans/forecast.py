@@ -19,7 +19,7 @@ from zonecast.config import BASELINE_MODEL, ModelSettings
 from zonecast.functions.sampling import fixed_size_by_key
 from zonecast.models import features as fx
 from zonecast.models import training
-from zonecast.operators import evaluation, splits
+from zonecast.operators import evaluation, quality, splits
 from zonecast.plans.batch import BatchRun, batch_run
 from zonecast.sources import tables
 
@@ -378,8 +378,11 @@ def run_summary_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def end_to_end_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole batch flow in one call: clean table, features, split, training and
-    selection, saved models, latest-day scores and reports; returns the run summary."""
+    """The whole batch flow in one call: quality audit, clean table, features, split,
+    training and selection, saved models, latest-day scores and reports; returns the
+    run summary."""
+    fr = forecast_run(spark, folder)
+    tables.write_csv_report(quality.quality_audit(fr.run.raw(), fr.run.cols), f"{fr.reports_dir}/quality_audit")
     model_training_selection(spark, folder)
     latest_day_batch_scoring(spark, folder)
     return run_summary_report(spark, folder)
