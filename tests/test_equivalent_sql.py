@@ -1,4 +1,4 @@
-"""The batch jobs against their reference SQL on the smallest given tables."""
+"""The batch jobs against their SQL statements on the smallest given tables."""
 
 import datetime as dt
 import math
@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from zonecast.plans import batch, reference_sql, streams
+from zonecast.plans import batch, equivalent_sql, streams
 
 JOBS = {
     "conform_schema": batch.conform_schema,
@@ -50,12 +50,12 @@ def _norm(v):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, name):
+def test_job_matches_its_sql(spark, name):
     folder = f"{data_dir()}/sf0.001"
     got = Counter(tuple(_norm(v) for v in r) for r in JOBS[name](spark, folder).collect())
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ("trip_records", "pickup_arrivals"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    exp = Counter(tuple(_norm(v) for v in r) for r in con.execute(reference_sql.QUERIES[name]).fetchall())
+    exp = Counter(tuple(_norm(v) for v in r) for r in con.execute(equivalent_sql.QUERIES[name]).fetchall())
     assert got == exp

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the deterministic jobs, used to test them.
+"""The deterministic jobs restated in SQL (DuckDB dialect), used to test them.
 
 Each statement reads the input tables registered as views under their own names
 (``trip_records``, ``pickup_arrivals``) and states what a job returns, independently
