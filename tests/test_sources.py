@@ -3,6 +3,7 @@ import datetime as dt
 import io
 import os
 import re
+import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -123,3 +124,23 @@ def test_clean_table_round_trip_replaces_and_prunes(spark, tmp_dir):
     plan = march._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "pickup_date" in plan
     assert march.count() == 2
+
+
+def test_ingest_writes_audit_and_table(spark, tmp_dir):
+    from zonecast.plans.ingest import landing_to_clean_table
+
+    base = dt.datetime(2025, 3, 4, 10)
+    rows = [trip(), trip(), trip(fare_amount=None), trip(passenger_count=None, VendorID=2),
+            trip(tpep_dropoff_datetime=base - dt.timedelta(minutes=1))]
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    trips_df(spark, rows).coalesce(1).write.parquet(os.path.join(tmp_dir, "staged"))
+    part = [f for f in os.listdir(os.path.join(tmp_dir, "staged")) if f.endswith(".parquet")][0]
+    shutil.copy(os.path.join(tmp_dir, "staged", part), os.path.join(landing, "trips_2025-03.parquet"))
+    table, audit = os.path.join(tmp_dir, "clean"), os.path.join(tmp_dir, "audit")
+    back = landing_to_clean_table(spark, landing, table, audit)
+    assert back.count() == 2
+    written = spark.read.option("header", True).csv(audit).collect()
+    got = {r["check"]: int(r["count"]) for r in written}
+    exp = {r["check"]: r["count"] for r in quality.quality_audit(trips_df(spark, rows)).collect()}
+    assert got == exp and got["null_fare"] == 1 and got["bad_timestamps"] == 1

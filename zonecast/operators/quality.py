@@ -42,14 +42,29 @@ def audit_predicates(c: TripColumns = C) -> dict[str, Column]:
     }
 
 
-def quality_audit(raw: DataFrame, c: TripColumns = C) -> DataFrame:
-    """One row per check: ``check``, ``count`` (0 when none) and ``pct`` of all rows,
-    rounded to 3 decimals.  All checks are counted in a single pass."""
+def audit_metrics(c: TripColumns = C) -> list[Column]:
+    """The total and the six check counts, usable in ``agg`` or in ``observe``."""
     preds = audit_predicates(c)
-    counts = raw.agg(
+    return [
         F.count(F.lit(1)).alias("__total"),
         *[F.count_if(F.coalesce(p, F.lit(False))).alias(name) for name, p in preds.items()],
-    )
+    ]
+
+
+def quality_audit(raw: DataFrame, c: TripColumns = C) -> DataFrame:
+    """One row per check: ``check``, ``count`` (0 when none) and ``pct`` of all rows,
+    rounded to 3 decimals.  All checks are counted in a single pass."""
+    return _audit_long(raw.agg(*audit_metrics(c)))
+
+
+def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The audit table from counts observed elsewhere (``__total`` and one per check)."""
+    names = ["__total", *AUDIT_CHECKS]
+    one = spark.createDataFrame([tuple(int(counts[n]) for n in names)], ", ".join(f"`{n}` long" for n in names))
+    return _audit_long(one)
+
+
+def _audit_long(counts: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in AUDIT_CHECKS)
     long_form = counts.selectExpr("__total", f"stack({len(AUDIT_CHECKS)}, {stack}) as (check, count)")
     return long_form.select(

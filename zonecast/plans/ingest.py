@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from zonecast.config import CleaningRules, TripColumns
 from zonecast.operators import quality
@@ -24,10 +24,11 @@ def landing_to_clean_table(
     """Scan every landed file, conform, audit, clean and replace the clean table.
 
     Steps: scan all Parquet (or CSV) files of ``landing_dir`` as one table, failing on
-    an empty folder; conform to the declared schema; write the quality audit as CSV to
-    ``audit_dir``; compute the exact distance cap over the raw rows; write the cleaned
-    trips to ``table_dir`` partitioned by pickup date, replacing the old table; read it
-    back and keep it persisted for later stages.
+    an empty folder; conform to the declared schema; compute the exact distance cap over
+    the raw rows; write the cleaned trips to ``table_dir`` partitioned by pickup date,
+    replacing the old table, while counting the quality checks on the raw rows; write
+    the quality audit as CSV to ``audit_dir``; read the table back and keep it persisted
+    for later stages.
     """
     use_wall_clock(spark)
     if fmt == "parquet":
@@ -37,9 +38,12 @@ def landing_to_clean_table(
     else:
         raise ValueError(f"unknown landing format {fmt!r}")
     raw = conform_trips(landed)
-    if audit_dir is not None:
-        tables.write_csv_report(quality.quality_audit(raw, cols), audit_dir)
     cap, _ = quality.distance_cap_exact(raw, rules, cols)
-    clean = quality.clean_trips(raw, cap, rules, cols)
+    # The audit counts are observed on the raw rows while the clean table is written,
+    # so the landed files are read once for the audit and the cleaning together.
+    audit = Observation("quality_audit")
+    clean = quality.clean_trips(raw.observe(audit, *quality.audit_metrics(cols)), cap, rules, cols)
     tables.write_clean_table(clean, table_dir, cols)
+    if audit_dir is not None:
+        tables.write_csv_report(quality.audit_frame(spark, audit.get), audit_dir)
     return tables.read_clean_table(spark, table_dir, c=cols).persist(StorageLevel.MEMORY_AND_DISK)
