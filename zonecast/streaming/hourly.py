@@ -167,7 +167,8 @@ def batch_watermarks(arrivals: DataFrame, batch_col: str = "landing_file", spec:
 def mark_late(arrivals: DataFrame, batch_col: str = "landing_file", spec: StreamSpec = SPEC) -> DataFrame:
     """Arrivals with ``window_start_us``, ``watermark_us`` and ``late`` (window end at or
     before the watermark of the row's batch)."""
-    marks = broadcast_if_small(batch_watermarks(arrivals, batch_col, spec))
+    # One row per landed file; cached so the size check and the join share one pass.
+    marks = broadcast_if_small(batch_watermarks(arrivals, batch_col, spec).cache())
     start = _window_start_us(spec)
     return (
         arrivals.join(marks, batch_col, "left")
