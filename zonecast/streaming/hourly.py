@@ -100,7 +100,11 @@ def start_hourly_stream(
     # force for this batch, the same one that closes windows.  Spark's default judges
     # them against the previous batch's watermark (to allow chained stateful operators),
     # which lets a late row reopen a window that was already written.
-    spark.conf.set("spark.sql.streaming.statefulOperator.allowMultiple", "false")
+    # The query keeps a copy of the session settings taken when it starts, so the
+    # caller's own value is restored right after.
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
     counts = hourly_zone_counts(read_trip_stream(spark, source_dir, fmt, max_files_per_trigger), spec)
     writer = (
         counts.writeStream.outputMode("append")
@@ -112,7 +116,13 @@ def start_hourly_stream(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
 
 
 def run_until_drained(query: StreamingQuery, timeout_s: float | None = None) -> None:
