@@ -48,25 +48,36 @@ def column_profile(df: DataFrame, col: str) -> tuple[int, int, object, object]:
     return int(row["n"]), int(row["nan_n"]), row["lo"], row["hi"]
 
 
-def _select_rank(values: DataFrame, col: str, rank: int, lo, hi, is_float: bool):
-    """Value at 1-based ``rank`` among the numbers of ``col`` (NaN excluded)."""
+def _histogram(values: DataFrame, col: str, lo, hi, is_float: bool) -> list:
+    """Counts, smallest and largest value of equal-width buckets over [lo, hi], in order."""
+    c = F.col(col)
+    in_range = values.where(_not_nan(c, is_float) & (c >= F.lit(lo)) & (c <= F.lit(hi)))
+    width = float(hi) - float(lo)
+    bucket = F.least(
+        F.floor((c.cast("double") - F.lit(float(lo))) / F.lit(width) * F.lit(HISTOGRAM_BUCKETS)),
+        F.lit(HISTOGRAM_BUCKETS - 1),
+    ).cast("int")
+    return sorted(
+        in_range.groupBy(bucket.alias("b"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
+        .collect(),
+        key=lambda r: r["b"],
+    )
+
+
+def _select_rank(values: DataFrame, col: str, rank: int, lo, hi, is_float: bool, first_hist=None):
+    """Value at 1-based ``rank`` among the numbers of ``col`` (NaN excluded).
+
+    ``first_hist`` is the histogram of [lo, hi] when already computed for another rank."""
     c = F.col(col)
     offset = 0
     while True:
         if lo == hi:
             return lo
-        in_range = values.where(_not_nan(c, is_float) & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-        width = float(hi) - float(lo)
-        bucket = F.least(
-            F.floor((c.cast("double") - F.lit(float(lo))) / F.lit(width) * F.lit(HISTOGRAM_BUCKETS)),
-            F.lit(HISTOGRAM_BUCKETS - 1),
-        ).cast("int")
-        hist = sorted(
-            in_range.groupBy(bucket.alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
-            .collect(),
-            key=lambda r: r["b"],
-        )
+        if first_hist is not None:
+            hist, first_hist = first_hist, None
+        else:
+            hist = _histogram(values, col, lo, hi, is_float)
         for row in hist:
             if offset + row["n"] >= rank:
                 break
@@ -95,13 +106,16 @@ def _rank_values(df: DataFrame, col: str, ranks_of_n) -> tuple[list, int]:
         if n == 0:
             return [None for _ in ranks], 0
         out = []
+        shared = None
         for r in ranks:
             if r < 1 or r > n:
                 raise ValueError(f"rank {r} outside 1..{n}")
             if r > n - nan_n:
                 out.append(float("nan"))
-            else:
-                out.append(_select_rank(values, col, r, lo, hi, is_float))
+                continue
+            if shared is None and lo != hi:
+                shared = _histogram(values, col, lo, hi, is_float)
+            out.append(_select_rank(values, col, r, lo, hi, is_float, shared))
         return out, n
     finally:
         values.unpersist()
