@@ -5,6 +5,15 @@ from pyspark.sql import functions as F
 from zonecast.functions import sampling
 
 
+def _key(row):
+    return tuple((x is None, str(x)) for x in row)
+
+
+def _plain(row):
+    """The row as a tuple with NaN spelled out, so equal rows compare equal."""
+    return tuple("NaN" if isinstance(x, float) and math.isnan(x) else x for x in row)
+
+
 def _rows(spark, n, copies=1):
     data = [(i % 37, float(i % 11), f"r{i % 1000}") for i in range(n)] * copies
     return spark.createDataFrame(data, "zone int, v double, s string")
@@ -42,3 +51,15 @@ def test_fixed_size_exact_and_repeatable(spark):
     assert a.count() == 5000
     assert sorted(r[0] for r in a.collect()) == sorted(r[0] for r in b.collect())
     assert sampling.fixed_size_by_key(df.limit(10), ["k"], 5000, seed=42).count() == 10
+
+
+def test_bernoulli_with_nulls_nan_and_repeats(spark):
+    # odd rows: NULL key, NaN value, and a row repeated many times
+    rows = [(None, float("nan"), None)] * 300 + [(1, None, "a")] * 300 + [(i, float(i), "b") for i in range(3000)]
+    df = spark.createDataFrame(rows, "zone int, v double, s string")
+    a = sampling.bernoulli_rows(df.repartition(2), 0.2, seed=7)
+    b = sampling.bernoulli_rows(df.repartition(6), 0.2, seed=7)
+    assert sorted(map(_plain, a.collect()), key=_key) == sorted(map(_plain, b.collect()), key=_key)
+    nan_rows = a.where(F.isnan("v") & F.col("zone").isNull()).count()
+    assert 0 < nan_rows < 300
+    assert a.exceptAll(df).count() == 0
