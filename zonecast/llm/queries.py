@@ -5,15 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import languages
+from zonecast.llm import decontamination, languages, quality
+from zonecast.session import fresh_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _stored(frame: DataFrame, name: str) -> DataFrame:
+    """The frame written to the shared folder and read back, so that later steps don't redo it."""
+    path = fresh_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model fitted on the two thirds that are not held out."""
     documents = _table(spark, folder, "documents").withColumn("held_out", languages.held_out(F.col("doc_id")))
     model = languages.fit_languages(documents.where(~F.col("held_out")))
     return languages.predict_languages(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document, and whether the quality rules keep it."""
+    documents = _table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
+    statistics = _stored(quality.text_statistics(documents), "text-statistics")
+    return quality.judge_quality(statistics).select("doc_id", *quality.STATISTICS, "base_failed", "kept", "distance")
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which words of every document stand in a passage of the benchmark, and of which items."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(documents, _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
