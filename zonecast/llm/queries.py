@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import decontamination, languages, quality
+from zonecast.llm import decontamination, languages, packing, quality
 from zonecast.session import fresh_folder
 
 
@@ -46,3 +46,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pieces, each with its place in a training sequence of 1,024 tokens."""
+    return packing.pack_pieces(_stored(packing.tokenize_pieces(_table(spark, folder, "documents")), "pieces"))
