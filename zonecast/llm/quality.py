@@ -27,7 +27,7 @@ MAX_REPEAT_PERCENT = 50
 #: so a source without any symbols doesn't reject the first text that has one.
 FEATURES = {"log_words": 1.0, "word_length": 0.25, "symbol_share": 0.07, "dup_line_share": 0.25, "repeat_share": 0.25}
 PRIOR_ROWS = 50
-CHUNK_ROWS = 20_000
+CHUNK_ROWS = 5_000
 #: Squared Mahalanobis distance above which a text is rejected.
 MAX_DISTANCE = 60.0
 
