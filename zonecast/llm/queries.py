@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import decontamination, languages, packing, quality
+from zonecast.llm import decontamination, gram_join, languages, packing, quality
 from zonecast.session import fresh_folder
 
 
@@ -51,3 +51,8 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, each with its place in a training sequence of 1,024 tokens."""
     return packing.pack_pieces(_stored(packing.tokenize_pieces(_table(spark, folder, "documents")), "pieces"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, at a similarity of 85 % of its shingles."""
+    return gram_join.near_duplicates(_table(spark, folder, "documents"))
