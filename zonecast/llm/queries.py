@@ -5,21 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import decontamination, gram_join, languages, packing, quality
-from zonecast.session import fresh_folder
+from zonecast.llm import decontamination, gram_join, languages, licenses, packing, quality
+from zonecast.llm.storage import stored
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    """The frame written to the shared folder and read back, so that later steps don't redo it."""
-    path = fresh_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, by a model fitted on the two thirds that are not held out."""
     documents = _table(spark, folder, "documents").withColumn("held_out", languages.held_out(F.col("doc_id")))
@@ -30,7 +23,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether the quality rules keep it."""
     documents = _table(spark, folder, "documents").select("doc_id", "lang", "source", "text")
-    statistics = _stored(quality.text_statistics(documents), "text-statistics")
+    statistics = stored(quality.text_statistics(documents), "text-statistics")
     return quality.judge_quality(statistics).select("doc_id", *quality.STATISTICS, "base_failed", "kept", "distance")
 
 
@@ -50,9 +43,26 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pieces, each with its place in a training sequence of 1,024 tokens."""
-    return packing.pack_pieces(_stored(packing.tokenize_pieces(_table(spark, folder, "documents")), "pieces"))
+    return packing.pack_pieces(stored(packing.tokenize_pieces(_table(spark, folder, "documents")), "pieces"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document, at a similarity of 85 % of its shingles."""
     return gram_join.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and detected licenses of every document."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    own = F.transform("detections", lambda d: d["label"])
+    strongest = F.coalesce(F.array_max(F.transform("detections", lambda d: d["priority"])), F.lit(0)) / licenses.TAG
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.col("n_phrases").alias("n_base"),
+        F.col("first_phrase").alias("first_word"),
+        F.col("last_phrase").alias("last_word"),
+        F.array_join("phrase_labels", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("phrase_labels", own)), ",").alias("labels"),
+        F.greatest(strongest, F.when(F.col("n_phrases") > 0, 1 / licenses.TAG).otherwise(0.0)).alias("score"),
+    )
