@@ -5,9 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import decontamination, gram_join, languages, licenses, packing, quality
+from zonecast.llm import decontamination, gram_join, languages, licenses, packing, quality, url_filters, warc_packages
+from zonecast.session import fresh_folder
 from zonecast.llm.storage import stored
 
+URL_RULES = [
+    url_filters.PathRule("allow", "org"),
+    url_filters.PathRule("block", "example.org", "/es/"),
+    url_filters.PathRule("block", "example.org", "/en/1"),
+    url_filters.PathRule("allow", "com", "/fr/"),
+    url_filters.PathRule("block", "com", "/de/"),
+]
+#: Hosts with one of these words in their name go on the block list.
+BLOCKED_WORDS = ("casino", "pills", "spam", "porn", "viagra", "warez")
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -66,3 +77,21 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
         F.array_join(F.array_sort(F.array_union("phrase_labels", own)), ",").alias("labels"),
         F.greatest(strongest, F.when(F.col("n_phrases") > 0, 1 / licenses.TAG).otherwise(0.0)).alias("score"),
     )
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host and path of every page, and whether the url rules or else the block list let it in."""
+    host, path = url_filters.host_and_path(F.col("url"))
+    pages = _table(spark, folder, "pages").select("page_id", host.alias("host"), path.alias("path"))
+    hosts = pages.select("host").distinct()
+    listed = url_filters.fit_listed_keys(hosts, hosts.where(F.col("host").rlike("|".join(BLOCKED_WORDS))), "host")
+    judged = url_filters.mark_listed(pages, listed, "host").withColumn("fits", url_filters.longest_rule(F.col("host"), F.col("path"), URL_RULES))
+    verdict = F.coalesce("fits.verdict", F.when(F.col("listed"), url_filters.BLOCK).otherwise(url_filters.ALLOW))
+    return judged.select("page_id", "host", "path", F.col("fits.rule").alias("rule"), verdict.alias("verdict"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC packages and read back: its payload's size and digest, and what it revisits."""
+    packages = stored(warc_packages.write_packages(_table(spark, folder, "pages"), fresh_folder(spark, "archives")), "packages")
+    records = warc_packages.read_packages(packages, payloads=False)
+    return records.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
