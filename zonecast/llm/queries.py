@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import decontamination, gram_join, languages, licenses, packing, quality, url_filters, warc_packages
+from zonecast.llm import decontamination, gram_join, languages, licenses, packing, page_text, quality, url_filters, warc_packages
 from zonecast.session import fresh_folder
 from zonecast.llm.storage import stored
 
@@ -95,3 +95,8 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     packages = stored(warc_packages.write_packages(_table(spark, folder, "pages"), fresh_folder(spark, "archives")), "packages")
     records = warc_packages.read_packages(packages, payloads=False)
     return records.select(F.col("key").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    return page_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
