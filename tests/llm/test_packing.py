@@ -1,6 +1,5 @@
 """Token ids against the tokenizer itself, and packings against a plain best-fit packing."""
 
-import os
 import zlib
 from collections import Counter, defaultdict
 
@@ -8,15 +7,15 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from zonecast.llm import packing
+from zonecast.llm import packing, tokens
 
-PATH = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
+PATH = tokens.default_tokenizer()
 
 
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.lists(st.sampled_from([" ", "  ", "\n", "\t", "Ab", "é", "1", "'s", " ", "\x1c", "<|endoftext|>", "#"]), max_size=12).map("".join) | st.text(), max_size=4))
 def test_ids_equal_those_of_the_whole_text(texts):
-    encoder = packing._tokenizer(PATH)
+    encoder = tokens.shared_tokenizer(PATH)
     for text, ids in zip(texts, encoder.ids(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -71,7 +70,7 @@ def test_pack_round_trip(spark, monkeypatch):
             assert offset == at
             at += length
         assert at <= 256
-    encode = packing._tokenizer(PATH).tokenizer.encode
+    encode = tokens.shared_tokenizer(PATH).tokenizer.encode
     expected = Counter((i % 50, *encode(t or "", add_special_tokens=False).ids, 2) for i, t in enumerate(texts))
     # Two documents share ids 0 to 13; the cut ones are long, and only one of each pair is.
     whole = Counter((r.doc_id, *r["ids"]) for r in rows if r.start == 0 and r.length < 256)

@@ -9,7 +9,6 @@ layouts, each repeated for many sequences, in which documents find their place b
 
 from __future__ import annotations
 
-import os
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -20,63 +19,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from zonecast.llm.tokens import default_tokenizer, shared_tokenizer
+
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = 2
-TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Documents up to this share of a sequence count as small.
 SMALL_SHARE = 0.125
 GROUPS = 4096
 BUCKET_ROWS = 100_000
 
-_CACHE_WORDS = 300_000
-
-
-class WordTokenizer:
-    """Token ids of texts, remembering the ids of frequent words.
-
-    The tokenizer never joins a space with what stands before it, so the ids of a text are
-    those of its pieces, each with its leading space. The exception is white space on both
-    sides of a space; texts that have it are encoded as a whole.
-    """
-
-    def __init__(self, path: str):
-        import regex
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
-        self.blank = regex.compile(r"[\s\x1c-\x1f] (?:[\s\x1c-\x1f]|\Z)")
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit numbers."""
-        if len(self.known) > _CACHE_WORDS:
-            self.known.clear()
-        whole = {i for i, t in enumerate(texts) if self.blank.search(t)}
-        cut = [None if i in whole else t.split(" ") for i, t in enumerate(texts)]
-        new = list({f" {w}" for words in cut if words for w in words[1:]} - self.known.keys())
-        known = dict(zip(new, self._encode(new), strict=True))
-        for text, words in zip(texts, cut, strict=True):
-            if words is None:
-                yield self._encode([text])[0]
-            else:
-                first = self._encode([words[0]])[0] if words[0] else b""
-                yield first + b"".join([self.known.get(w) or known[w] for w in map(" ".__add__, words[1:])])
-        self.known.update(known)
-
-
-_tokenizers: dict[str, WordTokenizer] = {}
-
-
-def _tokenizer(path: str) -> WordTokenizer:
-    if path not in _tokenizers:
-        _tokenizers[path] = WordTokenizer(path)
-    return _tokenizers[path]
-
-
 def tokenize_pieces(
     documents: DataFrame, *, key: str = "doc_id", text: str = "text", tokenizer: str | None = None, size: int = SEQUENCE_TOKENS, keep_ids: bool = False
 ) -> DataFrame:
@@ -86,13 +37,13 @@ def tokenize_pieces(
     longer documents are cut, and just their first piece may be shorter than size. tokenizer
     is the path of a tokenizers file, by default in the folder that TOKENIZER_DIR names.
     """
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = tokenizer or default_tokenizer()
     kind = dict(documents.dtypes)[key]
     schema = f"`{key}` {kind}, piece int, start bigint, length bigint, ids_crc32 bigint" + ", ids array<int>" * keep_ids
     last = np.array([END_OF_TEXT], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(path)
+        encoder = shared_tokenizer(path)
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
