@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import decontamination, gram_join, languages, licenses, packing, page_text, quality, url_filters, warc_packages
+from zonecast.llm import chat, decontamination, gram_join, languages, licenses, packing, page_text, quality, url_filters, warc_packages
 from zonecast.session import fresh_folder
 from zonecast.llm.storage import stored
 
@@ -100,3 +100,18 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, and its length."""
     return page_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and digest what the formatted ones hold."""
+    read = chat.read_conversations(chat.format_conversations(turns))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    loss = F.array_join("loss_texts", "")
+    return read.select(
+        "conv_id",
+        F.size("turns").cast("bigint").alias("n_turns"),
+        F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length(loss).cast("bigint").alias("loss_chars"),
+        F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
+        F.length("rendered").cast("bigint").alias("formatted_chars"),
+    )
