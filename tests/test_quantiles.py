@@ -34,6 +34,17 @@ def test_exact_on_heavy_ties_and_longs(spark):
     assert got == [3, 7, 9, 9]
 
 
+def test_exact_with_infinities_and_no_values(spark):
+    inf = math.inf
+    vals = [float(v) for v in range(30_000)] + [inf, inf, -inf, 1.7e308, -1.7e308, 5e-324]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    n = len(vals)
+    got, m = quantiles.exact_quantiles(df, "x", [1 / n, 2 / n, 0.5, 0.995, (n - 2) / n, 1.0])
+    assert m == n and got == [sorted(vals)[quantiles.nearest_rank(q, n) - 1] for q in (1 / n, 2 / n, 0.5, 0.995, (n - 2) / n, 1.0)]
+    assert quantiles.exact_quantiles(df.where("x is null"), "x", [0.5]) == ([None], 0)
+    assert quantiles.exact_quantiles(df.where("x = double('infinity')"), "x", [0.5]) == ([inf], 2)
+
+
 def test_approx_within_rank_bound(spark):
     rng = np.random.default_rng(9)
     vals = [float(v) for v in rng.normal(0, 1, 20000)] + [float("nan")] * 30

@@ -144,3 +144,18 @@ def test_ingest_writes_audit_and_table(spark, tmp_dir):
     got = {r["check"]: int(r["count"]) for r in written}
     exp = {r["check"]: r["count"] for r in quality.quality_audit(trips_df(spark, rows)).collect()}
     assert got == exp and got["null_fare"] == 1 and got["bad_timestamps"] == 1
+
+
+def test_csv_fields_are_read_strictly(spark, tmp_dir):
+    """Invented lines with numbers that casts accept but CSV files must not hold, and quotes."""
+    names = [f.name for f in TRIP_SCHEMA.fields]
+    at = names.index("trip_distance")
+    fields = {"1.5d": None, "2f": None, " 1.5": None, "Infinity": None, "0x1p3": None, "NaN": "nan", "1.5e1": 15.0, ".5": 0.5, '"2.5"': 2.5, "99999999999": 99999999999.0}
+    lines = [",".join(names)] + [",".join(["99999999999" if i == 0 else f if i == at else 'a"b' if n == "store_and_fwd_flag" else "" for i, n in enumerate(names)]) for f in fields]
+    lines.append(",".join('"x""y\\"' if n == "store_and_fwd_flag" else "7" if i == 0 else "" for i, n in enumerate(names)))
+    with open(f"{tmp_dir}/a.csv", "w") as f:
+        f.write("\n".join(lines))
+    rows = landing.read_trip_csv(spark, tmp_dir).collect()
+    assert [str(r.trip_distance) if r.trip_distance != r.trip_distance else r.trip_distance for r in rows[:-1]] == list(fields.values())
+    assert {r.VendorID for r in rows[:-1]} == {None}
+    assert (rows[-1].VendorID, rows[-1].store_and_fwd_flag) == (7, 'x"y\\')

@@ -1,15 +1,16 @@
 """Rank statistics over a numeric column: exact nearest-rank values and sketches.
 
-NULLs are left out.  For doubles, NaN sorts above every number, as in Spark's own
-ordering.  The exact selection never gathers the column in one place: each pass is a
-distributed histogram of at most ``buckets`` groups, and only the bucket holding the
-wanted rank is refined, until it holds one distinct value or few enough values to
-pick from directly.
+NULLs are left out.  Infinities and NaN sort as in Spark's own ordering: minus infinity
+first, NaN above everything.  The exact selection never gathers the column in one place:
+each pass is a distributed histogram of at most ``HISTOGRAM_BUCKETS`` groups over the
+finite values, and only the bucket holding the wanted rank is refined, until it holds
+one distinct value.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark import StorageLevel
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HISTOGRAM_BUCKETS = 4096
-DIRECT_PICK_LIMIT = 20_000
 
 
 def nearest_rank(q: float, n: int) -> int:
@@ -30,102 +30,102 @@ def _is_float(df: DataFrame, col: str) -> bool:
     return isinstance(df.schema[col].dataType, (T.DoubleType, T.FloatType))
 
 
-def _not_nan(c: Column, is_float: bool) -> Column:
-    return ~F.isnan(c) if is_float else F.lit(True)
+def _is_finite(c: Column, is_float: bool) -> Column:
+    return ~F.isnan(c) & (F.abs(c) < F.lit(math.inf)) if is_float else F.lit(True)
 
 
-def column_profile(df: DataFrame, col: str) -> tuple[int, int, object, object]:
-    """(non-NULL count, NaN count, smallest number, largest number) in one pass."""
+@dataclass(frozen=True)
+class ColumnProfile:
+    """Non-NULL values, how many are -infinity, +infinity and NaN, and the finite range."""
+
+    n: int
+    below: int
+    above: int
+    nan: int
+    lo: object
+    hi: object
+
+
+def column_profile(df: DataFrame, col: str) -> ColumnProfile:
+    """Count and range of a column in one pass."""
     is_float = _is_float(df, col)
     c = F.col(col)
-    num = F.when(_not_nan(c, is_float), c)
+    finite = F.when(_is_finite(c, is_float), c)
+
+    def count(cond: Column) -> Column:
+        return F.count_if(cond) if is_float else F.lit(0)
+
     row = df.agg(
         F.count(c).alias("n"),
-        (F.count_if(F.isnan(c)) if is_float else F.lit(0)).alias("nan_n"),
-        F.min(num).alias("lo"),
-        F.max(num).alias("hi"),
+        count(c == F.lit(-math.inf)).alias("below"),
+        count(c == F.lit(math.inf)).alias("above"),
+        count(F.isnan(c)).alias("nan"),
+        F.min(finite).alias("lo"),
+        F.max(finite).alias("hi"),
     ).first()
-    return int(row["n"]), int(row["nan_n"]), row["lo"], row["hi"]
+    return ColumnProfile(row["n"], row["below"], row["above"], row["nan"], row["lo"], row["hi"])
 
 
 def _histogram(values: DataFrame, col: str, lo, hi, is_float: bool) -> list:
     """Counts, smallest and largest value of equal-width buckets over [lo, hi], in order."""
     c = F.col(col)
-    in_range = values.where(_not_nan(c, is_float) & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-    width = float(hi) - float(lo)
-    bucket = F.least(
-        F.floor((c.cast("double") - F.lit(float(lo))) / F.lit(width) * F.lit(HISTOGRAM_BUCKETS)),
-        F.lit(HISTOGRAM_BUCKETS - 1),
-    ).cast("int")
+    in_range = values.where(_is_finite(c, is_float) & (c >= F.lit(lo)) & (c <= F.lit(hi)))
+    # Halves, so that the width of the widest range is still a number.
+    half = c.cast("double") / 2 - F.lit(float(lo) / 2)
+    share = half / F.lit(float(hi) / 2 - float(lo) / 2) if float(hi) / 2 > float(lo) / 2 else F.lit(0.0)
+    bucket = F.when(c == F.lit(hi), HISTOGRAM_BUCKETS).otherwise(F.least(F.floor(share * HISTOGRAM_BUCKETS), F.lit(HISTOGRAM_BUCKETS - 1)))
     return sorted(
-        in_range.groupBy(bucket.alias("b"))
+        in_range.groupBy(bucket.cast("int").alias("b"))
         .agg(F.count(F.lit(1)).alias("n"), F.min(c).alias("lo"), F.max(c).alias("hi"))
         .collect(),
         key=lambda r: r["b"],
     )
 
 
-def _select_rank(values: DataFrame, col: str, rank: int, lo, hi, is_float: bool, first_hist=None):
-    """Value at 1-based ``rank`` among the numbers of ``col`` (NaN excluded).
+def _select_rank(values: DataFrame, col: str, rank: int, lo, hi, is_float: bool, first_hist: list):
+    """Value at 1-based ``rank`` among the finite values of ``col``, given their histogram.
 
-    ``first_hist`` is the histogram of [lo, hi] when already computed for another rank."""
-    c = F.col(col)
-    offset = 0
-    while True:
-        if lo == hi:
-            return lo
-        if first_hist is not None:
-            hist, first_hist = first_hist, None
-        else:
-            hist = _histogram(values, col, lo, hi, is_float)
+    The largest value of a range has a bucket of its own, so every pass narrows the range."""
+    hist = first_hist
+    while lo != hi:
         for row in hist:
-            if offset + row["n"] >= rank:
+            if rank <= row["n"]:
                 break
-            offset += row["n"]
-        lo, hi, n_in = row["lo"], row["hi"], row["n"]
-        if lo != hi and n_in <= DIRECT_PICK_LIMIT:
-            picked = (
-                values.where(_not_nan(c, is_float) & (c >= F.lit(lo)) & (c <= F.lit(hi)))
-                .select(c)
-                .collect()
-            )
-            ordered = sorted(r[0] for r in picked)
-            return ordered[rank - offset - 1]
+            rank -= row["n"]
+        lo, hi = row["lo"], row["hi"]
+        if lo != hi:
+            hist = _histogram(values, col, lo, hi, is_float)
+    return lo
 
 
 def _rank_values(df: DataFrame, col: str, ranks_of_n) -> tuple[list, int]:
     """Values at the ranks ``ranks_of_n(n)`` of the non-NULL values of ``col``, and n.
 
     The single projected column is persisted for the few passes; the first pass gives
-    n, the NaN count and the numeric range."""
+    the counts and the finite range."""
     is_float = _is_float(df, col)
     values = df.select(col).where(F.col(col).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n, nan_n, lo, hi = column_profile(values, col)
-        ranks = ranks_of_n(n)
-        if n == 0:
+        p = column_profile(values, col)
+        ranks = ranks_of_n(p.n)
+        if p.n == 0:
             return [None for _ in ranks], 0
+        hist = _histogram(values, col, p.lo, p.hi, is_float) if p.lo != p.hi else []
         out = []
-        shared = None
         for r in ranks:
-            if r < 1 or r > n:
-                raise ValueError(f"rank {r} outside 1..{n}")
-            if r > n - nan_n:
-                out.append(float("nan"))
-                continue
-            if shared is None and lo != hi:
-                shared = _histogram(values, col, lo, hi, is_float)
-            out.append(_select_rank(values, col, r, lo, hi, is_float, shared))
-        return out, n
+            if r <= p.below:
+                out.append(-math.inf)
+            elif r > p.n - p.nan:
+                out.append(math.nan)
+            elif r > p.n - p.nan - p.above:
+                out.append(math.inf)
+            else:
+                out.append(_select_rank(values, col, r - p.below, p.lo, p.hi, is_float, hist))
+        return out, p.n
     finally:
         values.unpersist()
 
 
-def exact_rank_values(df: DataFrame, col: str, ranks: list[int]) -> list:
-    """Values at the given 1-based ranks of the non-NULL values of ``col``."""
-    return _rank_values(df, col, lambda n: ranks)[0]
-
-
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> tuple[list, int]:
     """Nearest-rank quantiles (value at rank ceil(p·n)) and n, the non-NULL count."""
     return _rank_values(df, col, lambda n: [nearest_rank(p, n) for p in probs])
@@ -138,7 +138,8 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float], rank_error: fl
     quantile that falls among the NaNs is NaN.  Each result is one of the input values.
     """
     is_float = _is_float(df, col)
-    n, nan_n, _, _ = column_profile(df, col)
+    profile = column_profile(df, col)
+    n, nan_n = profile.n, profile.nan
     if n == 0:
         return [None for _ in probs], 0
     k = n - nan_n
@@ -155,7 +156,7 @@ def approx_quantiles(df: DataFrame, col: str, probs: list[float], rank_error: fl
         c = F.col(col)
         keys = sorted(wanted)
         row = (
-            df.where(c.isNotNull() & _not_nan(c, is_float))
+            df.where(c.isNotNull() & (~F.isnan(c) if is_float else F.lit(True)))
             .agg(F.percentile_approx(c, [wanted[i] for i in keys], accuracy).alias("q"))
             .first()
         )

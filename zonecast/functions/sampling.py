@@ -8,7 +8,7 @@ cluster layout.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _TWO_POW_53 = float(2**53)
@@ -43,12 +43,9 @@ def bernoulli_rows(df: DataFrame, fraction: float, seed: int, chunk: int = COPY_
     row_hash = "__row_hash"
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__copies"))
     counted = counted.withColumn(row_hash, F.xxhash64(*[F.col(c) for c in cols]))
-    chunked = counted.withColumn(
-        "__chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("__copies") - 1) / F.lit(chunk)).cast("long")))
-    ).withColumn(
-        "__chunk_n", F.least(F.lit(chunk).cast("long"), F.col("__copies") - F.col("__chunk") * chunk)
-    )
-    chunked = chunked.repartition(F.col(row_hash), F.col("__chunk"))
+    # Only rows with many copies are dealt out anew; the others stay where they are.
+    many = counted.where(F.col("__copies") > chunk)
+    chunked = _chunks(counted.where(F.col("__copies") <= chunk), chunk).union(_chunks(many, chunk).repartition(F.col(row_hash), F.col("__chunk")))
     first_copy = F.col("__chunk") * chunk
     kept = chunked.withColumn(
         "__kept",
@@ -66,6 +63,28 @@ def bernoulli_rows(df: DataFrame, fraction: float, seed: int, chunk: int = COPY_
     ).select("__r.*")
 
 
+def _chunks(counted: DataFrame, chunk: int) -> DataFrame:
+    """A row for each ``chunk`` copies: which chunk it is, and its number of copies."""
+    last = F.floor((F.col("__copies") - 1) / F.lit(chunk)).cast("long")
+    out = counted.withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+    return out.withColumn("__chunk_n", F.least(F.lit(chunk).cast("long"), F.col("__copies") - F.col("__chunk") * chunk))
+
+
+def random_ranks(df: DataFrame, key_cols: list[str], seed: int, buckets: int = 256) -> DataFrame:
+    """Add ``rank``, a random order of the rows from 0 on, without sorting them in one task.
+
+    The order goes by a hash of the key.  It is cut into buckets, each ranked on its own;
+    a bucket's ranks go on from the sizes of those before it."""
+    u = hash_uniform(*[F.col(c) for c in key_cols], seed=seed)
+    dealt = df.withColumn("__u", u).withColumn("__bucket", F.floor(F.col("__u") * buckets).cast("int"))
+    before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = dealt.groupBy(F.col("__bucket").alias("__b")).count()
+    sizes = sizes.select("__b", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__before"))
+    own = F.row_number().over(Window.partitionBy("__bucket").orderBy("__u", *key_cols)) - 1
+    ranked = dealt.withColumn("__own", own).join(sizes, F.col("__bucket") == F.col("__b"))
+    return ranked.withColumn("rank", F.col("__before") + F.col("__own")).drop("__u", "__bucket", "__b", "__before", "__own")
+
+
 def fixed_size_by_key(df: DataFrame, key_cols: list[str], n: int, seed: int) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, each equally likely.
 

@@ -56,21 +56,10 @@ def drop_warmup(df: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
     return df.dropna(subset=spec.history_cols)
 
 
-def feature_table(clean: DataFrame, spec: FeatureSpec = SPEC, c: TripColumns = C) -> DataFrame:
-    """Panel + calendar + lags + rolling mean, warm-up rows removed (15 columns)."""
-    return (
-        hourly_panel(clean, spec, c)
-        .transform(lambda d: add_calendar(d, spec))
-        .transform(lambda d: add_lags(d, spec))
-        .transform(lambda d: add_rolling_mean(d, spec))
-        .transform(lambda d: drop_warmup(d, spec))
-    )
-
-
 def warmup_coverage(panel: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
     """Per zone: panel hours, hours surviving the warm-up drop, first and last hour and
     total pickups."""
-    warm = max(spec.lags + (spec.rolling_rows,))
+    warm = max(spec.lags)
     return panel.groupBy(spec.zone).agg(
         F.count(F.lit(1)).alias("panel_hours"),
         F.greatest(F.count(F.lit(1)) - F.lit(warm), F.lit(0)).cast("long").alias("feature_hours"),
@@ -78,3 +67,12 @@ def warmup_coverage(panel: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
         F.max(spec.hour_col).alias("last_hour"),
         F.sum(spec.target).cast("long").alias("total_pickups"),
     )
+
+
+def clock_gaps(panel: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
+    """Per zone: feature rows, and those whose previous observed row isn't the clock hour before."""
+    previous = F.lag(spec.hour_col).over(zone_window(spec))
+    rows = add_rolling_mean(add_lags(panel.withColumn("previous", previous), spec), spec).transform(lambda d: drop_warmup(d, spec))
+    gap = F.unix_seconds(spec.hour_col) - F.unix_seconds("previous") > 3600
+    out = rows.groupBy(spec.zone).agg(F.count("*").alias("feature_rows"), F.count_if(gap).alias("gap_rows"))
+    return out.withColumn("gap_share", F.col("gap_rows") / F.col("feature_rows"))

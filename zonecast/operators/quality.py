@@ -43,7 +43,7 @@ def audit_predicates(c: TripColumns = C) -> dict[str, Column]:
 
 
 def audit_metrics(c: TripColumns = C) -> list[Column]:
-    """The total and the six check counts, usable in ``agg`` or in ``observe``."""
+    """The total and the six check counts, for use in ``agg``."""
     preds = audit_predicates(c)
     return [
         F.count(F.lit(1)).alias("__total"),
@@ -57,13 +57,6 @@ def quality_audit(raw: DataFrame, c: TripColumns = C) -> DataFrame:
     return _audit_long(raw.agg(*audit_metrics(c)))
 
 
-def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
-    """The audit table from counts observed elsewhere (``__total`` and one per check)."""
-    names = ["__total", *AUDIT_CHECKS]
-    one = spark.createDataFrame([tuple(int(counts[n]) for n in names)], ", ".join(f"`{n}` long" for n in names))
-    return _audit_long(one)
-
-
 def _audit_long(counts: DataFrame) -> DataFrame:
     stack = ", ".join(f"'{n}', `{n}`" for n in AUDIT_CHECKS)
     long_form = counts.selectExpr("__total", f"stack({len(AUDIT_CHECKS)}, {stack}) as (check, count)")
@@ -176,9 +169,9 @@ FUNNEL_STEPS = [
 
 def funnel_metrics(cap: float, rules: CleaningRules = RULES, c: TripColumns = C) -> list[Column]:
     """Counts over distinct rows: all of them (s2), then the survivors of each successive
-    rule (s3..s7).  Usable in ``agg`` or in ``observe`` on a write."""
+    rule (s3..s7)."""
     fare_ok = (F.col(c.fare) > 0) & (F.col(c.distance) > 0)
-    cap_ok = F.col(c.distance) <= F.lit(float(cap))
+    cap_ok = F.col(c.distance) <= F.lit(cap).cast("double")
     order_ok = F.col(c.dropoff) > F.col(c.pickup)
     lo = F.make_timestamp(F.lit(rules.min_year), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
     hi = F.make_timestamp(F.lit(rules.max_year + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
@@ -202,9 +195,13 @@ def cleaning_funnel(
     Deduplication is one aggregate; the later rules are nested conditions counted in a
     single pass over the distinct rows, so the funnel costs one shuffle in total.
     """
+    return funnel_frame(spark, funnel_counts(raw, cap, rules, c))
+
+
+def funnel_counts(raw: DataFrame, cap: float | None, rules: CleaningRules = RULES, c: TripColumns = C) -> dict[str, int]:
+    """Rows after each cleaning step, s1 (raw) to s7 (clean)."""
     row = dedup_trips(raw).agg(*funnel_metrics(cap, rules, c)).first()
-    counts = {"s1": raw.count(), **{f"s{i}": int(row[f"s{i}"]) for i in range(2, 8)}}
-    return funnel_frame(spark, counts)
+    return {"s1": raw.count(), **row.asDict()}
 
 
 def funnel_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
@@ -217,6 +214,20 @@ def funnel_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     return spark.createDataFrame(rows, "step_no int, step string, rows_left long, rows_removed long")
 
 
+def funnel_by_zone(raw: DataFrame, cap: float | None, rules: CleaningRules = RULES, c: TripColumns = C) -> DataFrame:
+    """The funnel for each pickup zone (NULL is one): rows left and removed at every step."""
+    counts = raw.groupBy(F.col(c.zone).alias("zone")).agg(F.count("*").alias("s1"))
+    later = dedup_trips(raw).groupBy(c.zone).agg(*funnel_metrics(cap, rules, c))
+    steps = counts.join(later, F.col("zone").eqNullSafe(F.col(c.zone)))
+    left = F.array(*[F.col(f"s{s.step_no}") for s in FUNNEL_STEPS])
+    names = F.array(*[F.lit(s.step) for s in FUNNEL_STEPS])
+    rows = steps.select(c.zone, F.col("s1"), left.alias("left"), F.posexplode(names).alias("i", "step"))
+    before = F.when(F.col("i") == 0, F.col("s1")).otherwise(F.get("left", F.col("i") - 1))
+    out = rows.select(c.zone, "s1", (F.col("i") + 1).cast("int").alias("step_no"), "step", F.get("left", F.col("i")).alias("rows_left"), before.alias("before"))
+    removed = F.col("before") - F.col("rows_left")
+    return out.select(c.zone, "step_no", "step", "rows_left", removed.alias("rows_removed"), (removed / F.col("s1") * 100).alias("pct_removed"))
+
+
 def stage_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
     """Row counts per stage with the share of raw rows, rounded to 2 decimals."""
     order = ["raw", "distinct", "clean", "panel", "features"]

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import hashlib
 import threading
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import SPLITS, CleaningRules, FeatureSpec, SplitSpec, TripColumns
@@ -32,6 +34,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def input_state(spark: SparkSession, folder: str) -> tuple:
+    """The trip table's path and its files' number, bytes and latest change.
+
+    New or replaced files give another state, so that no stage of an earlier input is reused."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(folder, TRIPS_TABLE))
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(path):
+        return (folder,)
+    total = store.getContentSummary(path)
+    changed = max([f.getModificationTime() for f in store.listStatus(path)], default=0)
+    return folder, total.getFileCount(), total.getLength(), changed
+
+
 class BatchRun:
     """Stages of the batch flow for one folder of input tables, computed on demand."""
 
@@ -48,7 +63,7 @@ class BatchRun:
         self.spark = spark
         self.folder = folder
         self.rules, self.spec, self.split_spec, self.cols = rules, spec, split, cols
-        tag = hashlib.sha1(folder.encode()).hexdigest()[:10]
+        tag = hashlib.sha1(repr(input_state(spark, folder)).encode()).hexdigest()[:10]
         self.root = f"{work_root(spark)}/run-{tag}"
         self._memo: dict[str, object] = {}
         self._lock = threading.RLock()
@@ -65,7 +80,7 @@ class BatchRun:
         return conform_trips(read_trip_table(self.spark, table_path(self.folder, TRIPS_TABLE)))
 
     def raw_count(self) -> int:
-        return self.funnel_counts()["s1"]
+        return self._once("raw_count", lambda: self.raw().count())
 
     def cap(self) -> tuple[float, int]:
         return self._once("cap", lambda: quality.distance_cap_exact(self.raw(), self.rules, self.cols))
@@ -80,38 +95,17 @@ class BatchRun:
         return f"{self.root}/clean_trips"
 
     def write_clean_table(self) -> str:
-        """Write the clean table once; the write also observes the row counts of the
-        raw rows, the distinct rows and the survivors of each rule, so that the funnel
-        and stage counts need no pass of their own."""
+        """Write the clean table, once."""
 
         def make():
-            cap = self.cap()[0]
-            raw_obs, funnel_obs = Observation("raw_rows"), Observation("funnel")
-            raw = self.raw().observe(raw_obs, F.count(F.lit(1)).alias("s1"))
-            distinct = quality.dedup_trips(raw).observe(
-                funnel_obs, *quality.funnel_metrics(cap, self.rules, self.cols)
-            )
-            clean = (
-                distinct.transform(lambda d: quality.keep_positive_fare_distance(d, self.cols))
-                .transform(lambda d: quality.keep_distance_at_most(d, cap, self.cols))
-                .transform(lambda d: quality.keep_dropoff_after_pickup(d, self.cols))
-                .transform(lambda d: quality.keep_years(d, self.rules, self.cols))
-                .transform(lambda d: quality.impute_passengers(d, self.rules, self.cols))
-                .transform(lambda d: quality.add_duration(d, self.cols))
-                .transform(lambda d: quality.keep_duration(d, self.rules, self.cols))
-                .transform(lambda d: quality.add_pickup_date(d, self.cols))
-            )
-            tables.write_clean_table(clean, self.clean_table_path, self.cols)
-            counts = {**raw_obs.get, **funnel_obs.get}
-            self._memo["funnel_counts"] = {k: int(v) for k, v in counts.items()}
+            tables.write_clean_table(self.clean(), self.clean_table_path, self.cols)
             return self.clean_table_path
 
         return self._once("clean_table", make)
 
     def funnel_counts(self) -> dict[str, int]:
         """Rows after each cleaning step: s1 raw, s2 distinct, ..., s7 clean."""
-        self.write_clean_table()
-        return self._memo["funnel_counts"]
+        return self._once("funnel_counts", lambda: quality.funnel_counts(self.raw(), self.cap()[0], self.rules, self.cols))
 
     def clean_stored(self) -> DataFrame:
         """The stored clean table; one DataFrame per run, so its files are listed once."""
@@ -120,7 +114,7 @@ class BatchRun:
         )
 
     def clean_count(self) -> int:
-        return self.funnel_counts()["s7"]
+        return self._once("clean_count", lambda: self.clean_stored().count())
 
     # -- panel and features ----------------------------------------------------
     def panel(self) -> DataFrame:
@@ -168,7 +162,7 @@ class BatchRun:
         return self._once("labelled", make)
 
 
-_RUNS: dict[tuple[str, str], BatchRun] = {}
+_RUNS: dict[tuple, BatchRun] = {}
 _RUNS_LOCK = threading.Lock()
 
 
@@ -184,8 +178,9 @@ def forget_runs(spark: SparkSession) -> None:
 
 
 def batch_run(spark: SparkSession, folder: str) -> BatchRun:
-    """The shared ``BatchRun`` of ``folder`` within the current Spark application."""
-    key = (spark.sparkContext.applicationId, folder)
+    """The shared ``BatchRun`` of ``folder`` within the current Spark application, for as
+    long as the folder's trips stay the same."""
+    key = (spark.sparkContext.applicationId, *input_state(spark, folder))
     with _RUNS_LOCK:
         if key not in _RUNS:
             _RUNS[key] = BatchRun(spark, folder)
@@ -233,11 +228,22 @@ def clean_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cleaning_funnel(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows left and removed after each successive cleaning rule (observed while the
-    clean table is written)."""
+    """Rows left and removed after each successive cleaning rule."""
     return quality.funnel_frame(spark, batch_run(spark, folder).funnel_counts())
 
 
+def cleaning_funnel_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    """The cleaning funnel of every pickup zone, to see whether dirt gathers in a few."""
+    run = batch_run(spark, folder)
+    return quality.funnel_by_zone(run.raw(), run.cap()[0], run.rules, run.cols)
+
+
+def zone_clock_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """How often a zone's previous observed hour isn't the previous clock hour."""
+    run = batch_run(spark, folder)
+    return panel.clock_gaps(run.panel(), run.spec)
+
+
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of raw, distinct, clean, panel and feature stages."""
     run = batch_run(spark, folder)
@@ -410,7 +416,9 @@ def capped_training_sample(spark: SparkSession, folder: str, cap: int = 30_000,
     frac = min(1.0, cap / max(1, n))
     cols = [F.col(spec.zone)] + [F.col(c).cast("double").alias(c) for c in spec.numeric_features] + [F.col(spec.target)]
     sampled = bernoulli_by_key(train, [spec.zone, spec.hour_col], frac, seed)
-    return sampled.select(*cols).dropna()
+    rows = sampled.select(*cols)
+    # Rows with a NULL go; NaN is a value.
+    return rows.where(reduce(and_, [F.col(c).isNotNull() for c in rows.columns]))
 
 
 def fixed_size_test_sample(spark: SparkSession, folder: str, size: int = 5_000, seed: int = 42) -> DataFrame:

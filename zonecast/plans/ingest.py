@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from zonecast.config import CleaningRules, TripColumns
+from zonecast.config import TRIP_SCHEMA, CleaningRules, TripColumns
 from zonecast.operators import quality
 from zonecast.session import use_wall_clock
 from zonecast.sources import tables
-from zonecast.sources.landing import conform_trips, read_trip_csv, scan_landing_parquet
+from zonecast.sources.landing import conform_trips, csv_value, scan_landing
 
 
 def landing_to_clean_table(
@@ -19,31 +20,34 @@ def landing_to_clean_table(
     audit_dir: str | None = None,
     rules: CleaningRules = CleaningRules(),
     cols: TripColumns = TripColumns(),
-    fmt: str = "parquet",
 ) -> DataFrame:
     """Scan every landed file, conform, audit, clean and replace the clean table.
 
-    Steps: scan all Parquet (or CSV) files of ``landing_dir`` as one table, failing on
-    an empty folder; conform to the declared schema; compute the exact distance cap over
-    the raw rows; write the cleaned trips to ``table_dir`` partitioned by pickup date,
-    replacing the old table, while counting the quality checks on the raw rows; write
-    the quality audit as CSV to ``audit_dir``; read the table back and keep it persisted
-    for later stages.
+    Steps: scan the Parquet files of ``landing_dir``, or its CSV files if it has none,
+    failing on an empty folder; conform to the declared schema; write the quality audit
+    as CSV to ``audit_dir``; compute the exact distance cap over the raw rows; write the
+    cleaned trips to ``table_dir`` partitioned by pickup date, replacing the old table;
+    read the table back.
     """
     use_wall_clock(spark)
-    if fmt == "parquet":
-        landed = scan_landing_parquet(spark, landing_dir)
-    elif fmt == "csv":
-        landed = read_trip_csv(spark, landing_dir)
-    else:
-        raise ValueError(f"unknown landing format {fmt!r}")
-    raw = conform_trips(landed)
-    cap, _ = quality.distance_cap_exact(raw, rules, cols)
-    # The audit counts are observed on the raw rows while the clean table is written,
-    # so the landed files are read once for the audit and the cleaning together.
-    audit = Observation("quality_audit")
-    clean = quality.clean_trips(raw.observe(audit, *quality.audit_metrics(cols)), cap, rules, cols)
-    tables.write_clean_table(clean, table_dir, cols)
+    raw = conform_trips(scan_landing(spark, landing_dir))
     if audit_dir is not None:
-        tables.write_csv_report(quality.audit_frame(spark, audit.get), audit_dir)
-    return tables.read_clean_table(spark, table_dir, c=cols).persist(StorageLevel.MEMORY_AND_DISK)
+        tables.write_csv_report(quality.quality_audit(raw, cols), audit_dir)
+    cap, _ = quality.distance_cap_exact(raw, rules, cols)
+    tables.write_clean_table(quality.clean_trips(raw, cap, rules, cols), table_dir, cols)
+    return tables.read_clean_table(spark, table_dir, c=cols)
+
+
+def rejected_csv_fields(lines: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
+    """Every field of landed CSV lines that isn't empty but no valid value of its column.
+
+    ``lines`` has line_id, file_name, line_no and line; headers (line 1) and blank lines
+    are left out.  The fields are split and read by the rules of the CSV scan."""
+    names = [f.name for f in schema.fields]
+    as_text = ", ".join(f"`{n}` string" for n in names)
+    fields = F.from_csv("line", as_text, {"escape": '"', "mode": "PERMISSIVE"})
+    rows = lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select("line_id", "file_name", "line_no", fields.alias("f"))
+    checked = [f for f in schema.fields if not isinstance(f.dataType, T.StringType)]
+    pairs = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"f.{f.name}").alias("field_text"), csv_value(F.col(f"f.{f.name}"), f.dataType).isNull().alias("bad")) for f in checked])
+    out = rows.select("line_id", "file_name", "line_no", F.explode(pairs).alias("p")).where("p.bad and p.field_text != ''")
+    return out.select("line_id", "file_name", "line_no", "p.column_name", "p.field_text")

@@ -1,4 +1,4 @@
-"""Session helpers: wall-clock time zone, the shared work folder, checked broadcasts."""
+"""Session helpers: wall-clock time zone, the shared work folder."""
 
 from __future__ import annotations
 
@@ -6,11 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side may have to be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
+from pyspark.sql import SparkSession
 
 
 def use_wall_clock(spark: SparkSession) -> None:
@@ -27,13 +23,15 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables, models and stream state of this application.
 
     The folder is taken from ``spark.checkpoint.dir`` (the cluster's shared storage).
-    Only when the setting is absent, as in a local test session, a private temporary
-    folder is created and registered as the checkpoint folder.
+    Without that setting, a session on one machine gets a temporary folder; on a
+    cluster that is an error, as its machines would each write to a disk of their own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         base = tempfile.mkdtemp(prefix="zonecast-")
         spark.sparkContext.setCheckpointDir(base)
         spark.conf.set("spark.checkpoint.dir", base)
@@ -41,6 +39,17 @@ def work_root(spark: SparkSession) -> str:
     return f"{base.rstrip('/')}/zonecast/{app}"
 
 
+def shared_root(spark: SparkSession) -> str:
+    """The part of the shared folder that outlives this application."""
+    return work_root(spark).rsplit("/", 1)[0]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any store that Spark can read."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder name under the work root."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
@@ -62,12 +71,3 @@ def is_local_path(path: str) -> bool:
 def ensure_local_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``limit`` rows.
-
-    Above the limit the frame is returned unchanged and the join shuffles both sides.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df

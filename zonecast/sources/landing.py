@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -11,6 +11,11 @@ from zonecast.config import STREAM_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+#: What a field must look like to be read as a number or time; anything else is NULL.
+INTEGER_FIELD = r"^[+-]?[0-9]+$"
+TIMESTAMP_FIELD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+DECIMAL_FIELD = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)$"
+
 
 class EmptyLandingFolder(FileNotFoundError):
     """Raised when a landing folder holds no file of the expected kind."""
@@ -29,12 +34,11 @@ def scan_landing_parquet(spark: SparkSession, folder: str, file_col: str = "sour
     in the folder are ignored.  A folder without a Parquet file is an error.
     """
     reader = spark.read.option("pathGlobFilter", "*.parquet")
+    # Reading files of an unknown schema fails unless there is at least one.
     try:
         df = reader.parquet(folder)
     except AnalysisException as exc:
         raise EmptyLandingFolder(f"no Parquet file in landing folder {folder}") from exc
-    if not df.inputFiles():
-        raise EmptyLandingFolder(f"no Parquet file in landing folder {folder}")
     if file_col in df.columns:
         df = df.drop(file_col)
     # Zone-free Parquet timestamps read as TIMESTAMP_NTZ; in the UTC session the jobs
@@ -50,12 +54,23 @@ def conform_trips(df: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFram
     """Select the declared columns by name and cast each to its declared type.
 
     Extra columns are discarded.  NULL stays NULL, NaN stays NaN, text is untouched
-    and zone-free timestamps keep their wall-clock value (in a UTC session).
+    and zone-free timestamps keep their wall-clock value (in a UTC session).  A value
+    that its declared type can't hold becomes NULL.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"trip rows lack declared columns: {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def csv_value(text: Column, kind: T.DataType) -> Column:
+    """A CSV field as a value of its declared type; NULL if it is empty or no such value."""
+    if isinstance(kind, T.StringType):
+        return F.when(text != "", text)
+    if isinstance(kind, T.NumericType):
+        return F.when(text.rlike(INTEGER_FIELD if isinstance(kind, T.IntegralType) else DECIMAL_FIELD), text.try_cast(kind))
+    # The pattern keeps out what the cast would read too, such as a date alone.
+    return F.when(text.rlike(TIMESTAMP_FIELD), text.try_cast(kind))
 
 
 def read_trip_csv(
@@ -72,13 +87,13 @@ def read_trip_csv(
     lines yield no row.  Every file of the folder (or those matching ``pattern``) is
     read, including files in sub-folders; an empty folder is an error.
     """
+    as_text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     reader = (
-        spark.read.schema(schema)
+        spark.read.schema(as_text)
         .option("header", True)
+        .option("escape", '"')
         .option("enforceSchema", True)
         .option("mode", "PERMISSIVE")
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("recursiveFileLookup", True)
         .option("multiLine", False)
     )
@@ -91,14 +106,15 @@ def read_trip_csv(
         raise EmptyLandingFolder(f"no CSV file in landing folder {folder}") from exc
     if not files:
         raise EmptyLandingFolder(f"no CSV file in landing folder {folder}")
-    # A quoted empty field reads as an empty string; it is a NULL like an unquoted one.
-    strings = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
-    return df.select(
-        *[
-            (F.when(F.col(c) != "", F.col(c)) if c in strings else F.col(c)).alias(c)
-            for c in [f.name for f in schema.fields]
-        ]
-    )
+    return df.select(*[csv_value(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed trips of a folder: its Parquet files if it has any, otherwise its CSV files."""
+    try:
+        return scan_landing_parquet(spark, folder)
+    except EmptyLandingFolder:
+        return read_trip_csv(spark, folder, pattern="*.csv")
 
 
 def read_stream_csv_batch(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,5 +134,6 @@ __all__ = [
     "read_stream_csv_batch",
     "read_trip_csv",
     "read_trip_table",
+    "scan_landing",
     "scan_landing_parquet",
 ]

@@ -13,6 +13,8 @@ on a landing history and to check the stream against it.
 
 from __future__ import annotations
 
+import math
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonecast.config import STREAM_SCHEMA
-from zonecast.session import broadcast_if_small, use_wall_clock
+from zonecast.session import use_wall_clock
 from zonecast.sources.landing import CSV_TIMESTAMP_FORMAT
 
 OUTPUT_SCHEMA = (
@@ -126,11 +128,16 @@ def start_hourly_stream(
 
 
 def run_until_drained(query: StreamingQuery, timeout_s: float | None = None) -> None:
-    """Block until an available-now query finishes, re-raising its error."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.processAllAvailable()
-        query.stop()
+    """Process all that has arrived, stop the query, and re-raise its error.
+
+    Works for either trigger: an available-now query ends by itself, and a timed one is
+    stopped once a trigger has found nothing new.  After ``timeout_s`` seconds the query
+    is stopped with what it has committed."""
+    end = math.inf if timeout_s is None else time.monotonic() + timeout_s
+    while query.isActive and not query.awaitTermination(0.5):
+        idle = query.lastProgress is not None and not query.status["isDataAvailable"] and not query.status["isTriggerActive"]
+        if idle or time.monotonic() > end:
+            query.stop()
     err = query.exception()
     if err is not None:
         raise RuntimeError(f"stream failed: {err}")
@@ -177,8 +184,7 @@ def batch_watermarks(arrivals: DataFrame, batch_col: str = "landing_file", spec:
 def mark_late(arrivals: DataFrame, batch_col: str = "landing_file", spec: StreamSpec = SPEC) -> DataFrame:
     """Arrivals with ``window_start_us``, ``watermark_us`` and ``late`` (window end at or
     before the watermark of the row's batch)."""
-    # One row per landed file; cached so the size check and the join share one pass.
-    marks = broadcast_if_small(batch_watermarks(arrivals, batch_col, spec).cache())
+    marks = batch_watermarks(arrivals, batch_col, spec)
     start = _window_start_us(spec)
     return (
         arrivals.join(marks, batch_col, "left")
