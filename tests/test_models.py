@@ -3,11 +3,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
-from zonecast.config import ModelSettings
 from zonecast.models import features as fx
 from zonecast.models import training
+from zonecast.models.neural import KernelSVR, MLPRegressor
 from zonecast.operators import evaluation, panel, splits
 
 
@@ -56,29 +57,46 @@ def test_mlp_beats_ridge_on_nonlinear_signal(spark):
 
 
 def test_models_beat_mean_and_forest_beats_persistence(spark, planted, tmp_dir):
-    settings = ModelSettings()
-    run = training.fit_models(planted, tmp_dir, settings.models, settings)
-    scores = training.score_models(spark, planted, run.models)
+    train = planted.where("split = 'train'")
+    settings = training.choose_tree_leaf(train, 5)
+    models = {name: training.make_pipeline(name, 5, settings).fit(train) for name in settings.models}
+    scores = training.score_models(spark, planted, models)
     val = {r["model"]: r for r in scores.where("split = 'validation'").collect()}
     for name in settings.models:
         assert val[name]["r2"] > 0, (name, val[name])
     assert val["random_forest"]["rmse"] < val["persistence_lag1h"]["rmse"]
     # a tree predicts a mean of training labels, so stays within their range
     train = planted.where("split = 'train'").agg(F.min("pickup_count"), F.max("pickup_count")).first()
-    preds = training.predictions(run.models["decision_tree"], planted.where("split = 'validation'"))
+    preds = training.predictions(models["decision_tree"], planted.where("split = 'validation'"))
     lo, hi = preds.agg(F.min("prediction"), F.max("prediction")).first()
     assert train[0] <= lo and hi <= train[1]
     # saved models predict exactly as the fitted ones
     test = planted.where("split = 'test'")
-    for name, model in run.models.items():
+    for name, model in models.items():
+        training.save_model(model, tmp_dir, name)
         loaded = training.load_model(tmp_dir, name)
         a = sorted(r["prediction"] for r in training.predictions(model, test).collect())
         b = sorted(r["prediction"] for r in training.predictions(loaded, test).collect())
         assert a == b, name
-    imps = dict(training.importances(run.models["random_forest"]))
+    imps = dict(training.importances(models["random_forest"]))
     assert len(imps) == 13 and abs(sum(imps.values()) - 1.0) < 1e-9 and min(imps.values()) >= 0
     with pytest.raises(TypeError):
-        training.importances(run.models["mlp_regressor"])
+        training.importances(models["mlp_regressor"])
+
+
+def test_trees_split_on_few_rows(spark, planted):
+    few = planted.where("split = 'train'").orderBy("pickup_hour", "PULocationID").limit(121)
+    settings = training.choose_tree_leaf(few, 5)
+    assert training.make_pipeline("decision_tree", 5, settings).fit(few).stages[-1].numNodes > 1
+
+
+def test_last_round_is_scored_and_all_rows_train(spark, planted):
+    """After one round the fitted weights differ from the initial ones, for either learner."""
+    train = Pipeline(stages=training.make_pipeline("svr_rbf", 5).getStages()[:-1]).fit(planted).transform(planted.where("split = 'train'"))
+    svr = KernelSVR(maxEpochs=5, components=20).fit(train)
+    assert any(svr.getOrDefault("weights")[:-1])
+    few, more = (MLPRegressor(maxEpochs=n, holdout=0.0).fit(train).getOrDefault("weights") for n in (5, 10))
+    assert few != more
 
 
 def test_unseen_zone_is_scored(spark, planted, tmp_dir):

@@ -131,10 +131,12 @@ class ModelSettings:
     ridge_reg: float = 0.1
     tree_depth: int = 10
     max_bins: int = 256
-    # Smallest training rows per tree node.  Sparse zone-hour series are mostly single
-    # pickups; one-row leaves fit that noise, while 100-row leaves lose nothing on
-    # dense data and fit faster.
-    tree_min_leaf: int = 100
+    # Fewest training rows in a tree leaf.  Sparse zone-hour series are mostly single
+    # pickups, and one-row leaves fit that noise; so the number is chosen among the
+    # candidates on the last part of the training hours.
+    tree_min_leaf: int = 1
+    tree_leaf_candidates: tuple[int, ...] = (1, 10, 100)
+    leaf_train_frac: float = 0.8
     forest_trees: int = 60
     boost_rounds: int = 60
     boost_depth: int = 6

@@ -66,10 +66,6 @@ def dense_assembler(spec: FeatureSpec = SPEC) -> VectorAssembler:
     )
 
 
-def with_zone_number(df: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
-    return df.withColumn(f"{spec.zone}_num", F.col(spec.zone).cast("double"))
-
-
 class ZScaler(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Standardise a vector column by training means and population deviations.
 

@@ -1,11 +1,13 @@
 """Kernel SVR and MLP regressors trained data-parallel on all training rows.
 
 MLlib has no kernel or neural regressor, so these are two ``Estimator``/``Model``
-pairs sharing one trainer.  Each round the current weights (a few thousand numbers)
-are broadcast; every partition runs a few epochs of mini-batch Adam in NumPy inside
-``mapInArrow`` and returns its weights and row count; the driver averages them by
-count (federated averaging).  Only weights cross to the driver, never rows.  A
-hold-out share of training rows, chosen by key hash, drives early stopping.
+pairs sharing one trainer.  Training rows are dealt by key hash into blocks of at most
+about ``BLOCK_ROWS`` rows, whatever the size of the table or the number of cores.  Each
+round the current weights (a few thousand numbers) are broadcast; every block runs a few
+epochs of mini-batch Adam in NumPy inside ``mapInArrow`` and returns its weights and row
+count, which are averaged by count (federated averaging).  Only weights cross to the
+driver, never rows.  Training stops when the loss no longer falls: that of a hold-out
+share of the rows, or of all rows if none is held out.
 
 The kernel model maps rows through random Fourier features, √(2/D)·cos(Wx + b) with
 W ~ N(0, 2γ) and b ~ U(0, 2π), which approximate the Gaussian kernel exp(−γ|x−x'|²),
@@ -140,6 +142,12 @@ class _Problem:
         out, _ = mlp_forward(params, feats)
         return out
 
+    def losses(self, errors: np.ndarray) -> np.ndarray:
+        """The loss of each row, without the penalty on large weights."""
+        if self.kind == "svr":
+            return np.maximum(np.abs(errors) - self.settings["epsilon"], 0.0)
+        return errors**2
+
     def grads(self, params, feats, y):
         if self.kind == "svr":
             return svr_grads(params, feats, y, self.settings["epsilon"], self.settings["reg"])
@@ -158,11 +166,13 @@ def train_data_parallel(
     seed: int,
     y_shift: float = 0.0,
     y_scale: float = 1.0,
+    held_out: bool = True,
 ) -> list[np.ndarray]:
     """Federated-averaging Adam over a DataFrame of (x array<double>, y double, holdout boolean).
 
-    Rounds of ``local_epochs`` epochs run until ``max_epochs`` or until the hold-out
-    loss has not improved for ``patience`` epochs; the best weights are returned."""
+    Rounds of ``local_epochs`` epochs run until ``max_epochs`` or until the loss has not
+    improved for ``patience`` epochs; the best weights are returned.  Each round scores
+    the weights that it starts from, and a last one scores only."""
     spark = data.sparkSession
     sc = spark.sparkContext
     shapes = problem.shapes
@@ -172,12 +182,14 @@ def train_data_parallel(
     t = 0
     best, best_loss, stale = [p.copy() for p in params], np.inf, 0
     rounds = max(1, -(-max_epochs // local_epochs))
-    for rnd in range(rounds):
+    for rnd in range(rounds + 1):
         state = sc.broadcast(
             {"w": _flatten(params), "m": _flatten(m), "v": _flatten(v), "t": t}
         )
 
-        def run(batches, state=state, rnd=rnd):
+        epochs = local_epochs if rnd < rounds else 0
+
+        def run(batches, state=state, rnd=rnd, epochs=epochs):
             st = state.value
             frames = [b.to_pandas() for b in batches]
             pid = TaskContext.get().partitionId()
@@ -194,11 +206,12 @@ def train_data_parallel(
             mm = _unflatten(st["m"], shapes)
             vv = _unflatten(st["v"], shapes)
             tt = st["t"]
-            ho_err = problem.predict(p, feats[hold]) - y[hold] if hold.any() else np.zeros(0)
+            scored = hold if held_out else ~hold
+            loss = problem.losses(problem.predict(p, feats[scored]) - y[scored])
             ft, yt = feats[~hold], y[~hold]
             rng = np.random.default_rng([seed, rnd, pid])
             n = len(yt)
-            for _ in range(local_epochs if n else 0):
+            for _ in range(epochs if n else 0):
                 order = rng.permutation(n)
                 for start in range(0, n, batch_size):
                     idx = order[start : start + batch_size]
@@ -211,8 +224,8 @@ def train_data_parallel(
                     "v": [_flatten(vv).tolist()],
                     "t": [int(tt)],
                     "n": [int(n)],
-                    "ho_sse": [float(np.sum(ho_err**2))],
-                    "ho_n": [int(len(ho_err))],
+                    "loss": [float(np.sum(loss))],
+                    "scored": [int(len(loss))],
                 },
                 schema=pa.schema(
                     [
@@ -221,39 +234,46 @@ def train_data_parallel(
                         ("v", pa.list_(pa.float64())),
                         ("t", pa.int64()),
                         ("n", pa.int64()),
-                        ("ho_sse", pa.float64()),
-                        ("ho_n", pa.int64()),
+                        ("loss", pa.float64()),
+                        ("scored", pa.int64()),
                     ]
                 ),
             )
 
-        parts = data.mapInArrow(
-            run, "w array<double>, m array<double>, v array<double>, t long, n long, ho_sse double, ho_n long"
-        ).collect()
+        schema = "w array<double>, m array<double>, v array<double>, t long, n long, loss double, scored long"
+        parts = data.mapInArrow(run, schema).repartition(AVERAGING_TASKS).mapInArrow(_average_blocks, schema).collect()
         state.unpersist()
-        total = sum(r["n"] for r in parts)
-        ho_n = sum(r["ho_n"] for r in parts)
-        ho_loss = sum(r["ho_sse"] for r in parts) / ho_n if ho_n else -rnd
-        # The hold-out loss of this round scores the weights it started from.
-        if ho_loss < best_loss - 1e-12:
-            best, best_loss, stale = [p.copy() for p in params], ho_loss, 0
+        total, scored = sum(r["n"] for r in parts), sum(r["scored"] for r in parts)
+        if not total:
+            break
+        loss = sum(r["loss"] for r in parts) / max(scored, 1)
+        if loss < best_loss - 1e-12:
+            best, best_loss, stale = [p.copy() for p in params], loss, 0
         else:
             stale += local_epochs
             if stale >= patience:
                 break
-        if total == 0:
-            break
-        weights = [r["n"] / total for r in parts]
-        params = _unflatten(sum(wt * np.asarray(r["w"]) for wt, r in zip(weights, parts)), shapes)
-        m = _unflatten(sum(wt * np.asarray(r["m"]) for wt, r in zip(weights, parts)), shapes)
-        v = _unflatten(sum(wt * np.asarray(r["v"]) for wt, r in zip(weights, parts)), shapes)
+        params, m, v = (_unflatten(sum(r["n"] / total * np.asarray(r[k]) for r in parts if r["n"]), shapes) for k in ("w", "m", "v"))
         t = max(r["t"] for r in parts)
     return best
 
 
-# Each partition trains on at least this many rows per round, so that a round is many
-# optimiser steps; small inputs train in one task, large ones across executors.
-MIN_ROWS_PER_PARTITION = 20_000
+# Rows that a block holds on average: enough for many optimiser steps a round, few enough
+# for one task's memory.
+BLOCK_ROWS = 20_000
+# Tasks that average the weights of all blocks before they go to the driver.
+AVERAGING_TASKS = 8
+
+
+def _average_blocks(batches):
+    """One row for the blocks of a task: weights averaged by row count, the rest summed."""
+    rows = [r for b in batches for r in b.to_pylist()]
+    if not rows:
+        return
+    n = sum(r["n"] for r in rows)
+    mean = {k: [sum(r["n"] / max(n, 1) * np.asarray(r[k]) for r in rows).tolist()] for k in ("w", "m", "v")}
+    sums = {k: [sum(r[k] for r in rows)] for k in ("loss", "scored")}
+    yield pa.RecordBatch.from_pydict({**mean, "t": [max(r["t"] for r in rows)], "n": [n], **sums})
 
 
 def _training_frame(
@@ -261,7 +281,6 @@ def _training_frame(
 ) -> DataFrame:
     """Rows as (x, y, holdout), hash-partitioned by key and sorted within partitions,
     so that every run sees the same rows in the same order."""
-    sc = dataset.sparkSession.sparkContext
     keys = [F.col(c) for c in key_cols]
     df = dataset.select(
         *keys,
@@ -270,7 +289,7 @@ def _training_frame(
         (hash_uniform(*keys, seed=seed + 7) < F.lit(holdout)).alias("holdout"),
     ).where(F.col("y").isNotNull() & ~F.isnan("y"))
     rows = df.count()
-    parts = max(1, min(4 * sc.defaultParallelism, -(-rows // MIN_ROWS_PER_PARTITION)))
+    parts = max(1, -(-rows // BLOCK_ROWS))
     return (
         df.repartition(parts, *keys).sortWithinPartitions(*keys).select("x", "y", "holdout")
     ).persist(StorageLevel.MEMORY_AND_DISK)
@@ -361,7 +380,7 @@ class MLPRegressor(Estimator, _NeuralParams, DefaultParamsReadable, DefaultParam
             problem = _Problem("mlp", shapes, {"l2": float(g(self.l2))})
             params = train_data_parallel(
                 data, problem, init, float(g(self.learningRate)), int(g(self.maxEpochs)), int(g(self.patience)),
-                int(g(self.localEpochs)), int(g(self.batchSize)), seed, shift, scale,
+                int(g(self.localEpochs)), int(g(self.batchSize)), seed, shift, scale, held_out=g(self.holdout) > 0,
             )
         finally:
             data.unpersist()
@@ -374,7 +393,8 @@ class MLPRegressor(Estimator, _NeuralParams, DefaultParamsReadable, DefaultParam
 
 class KernelSVR(Estimator, _NeuralParams, DefaultParamsReadable, DefaultParamsWritable):
     """ε-insensitive regression with a Gaussian kernel approximated by random Fourier
-    features; gamma = 1 / (width × variance of all training inputs) when not given."""
+    features; gamma = 1 / (width × variance of all training inputs).  All rows train, and
+    training stops on their loss, unless a share is held out."""
 
     epsilon = Param(Params._dummy(), "epsilon", "insensitive margin", TypeConverters.toFloat)
     C = Param(Params._dummy(), "C", "inverse regularisation", TypeConverters.toFloat)
@@ -383,13 +403,13 @@ class KernelSVR(Estimator, _NeuralParams, DefaultParamsReadable, DefaultParamsWr
     @keyword_only
     def __init__(
         self, featuresCol="z", labelCol="label", predictionCol="prediction", keyCols=None, epsilon=0.1, C=1.0,
-        components=400, learningRate=0.05, maxEpochs=60, patience=10, localEpochs=5, batchSize=200, holdout=0.1,
+        components=400, learningRate=0.05, maxEpochs=60, patience=10, localEpochs=5, batchSize=200, holdout=0.0,
         seed=42,
     ):
         super().__init__()
         self._setDefault(
             featuresCol="z", keyCols=["PULocationID", "pickup_hour"], epsilon=0.1, C=1.0, components=400,
-            learningRate=0.05, maxEpochs=60, patience=10, localEpochs=5, batchSize=200, holdout=0.1, seed=42,
+            learningRate=0.05, maxEpochs=60, patience=10, localEpochs=5, batchSize=200, holdout=0.0, seed=42,
         )
         self._set(**self._input_kwargs)
 
@@ -398,13 +418,11 @@ class KernelSVR(Estimator, _NeuralParams, DefaultParamsReadable, DefaultParamsWr
         seed = int(g(self.seed))
         data = _training_frame(dataset, self.getFeaturesCol(), self.getLabelCol(), g(self.keyCols), g(self.holdout), seed)
         try:
-            stats = data.where(~F.col("holdout")).select(
-                F.col("y"), F.explode("x").alias("xv"), F.size("x").alias("d")
-            ).agg(F.var_pop("xv").alias("xvar"), F.first("d").alias("d"), F.count(F.lit(1)).alias("cells"))
-            row = stats.first()
+            cells = data.select("y", F.explode("x").alias("xv"), F.size("x").alias("d"))
+            row = cells.agg(F.var_pop("xv").alias("xvar"), F.first("d").alias("d")).first()
             if row["d"] is None:
                 raise ValueError("no training rows")
-            ystats = data.where(~F.col("holdout")).agg(F.avg("y").alias("m"), F.count(F.lit(1)).alias("n")).first()
+            ystats = data.agg(F.avg("y").alias("m"), F.count(F.lit(1)).alias("n")).first()
             dim, xvar = int(row["d"]), float(row["xvar"] or 1.0)
             gamma = 1.0 / (dim * xvar) if xvar > 0 else 1.0
             d_feat = int(g(self.components))
@@ -418,7 +436,7 @@ class KernelSVR(Estimator, _NeuralParams, DefaultParamsReadable, DefaultParamsWr
             problem = _Problem("svr", shapes, settings)
             params = train_data_parallel(
                 data, problem, init, float(g(self.learningRate)), int(g(self.maxEpochs)), int(g(self.patience)),
-                int(g(self.localEpochs)), int(g(self.batchSize)), seed,
+                int(g(self.localEpochs)), int(g(self.batchSize)), seed, held_out=g(self.holdout) > 0,
             )
         finally:
             data.unpersist()

@@ -1,14 +1,12 @@
 """Model pipelines, the training run, model storage, scoring and importances.
 
 Every model is a ``Pipeline`` holding its own preprocessing, so a saved model scores
-raw feature rows on its own.  The training run fits each pipeline on the training
-split only, scores validation and test in one pass, and saves every fitted pipeline
-as ``pipeline_<name>``.
+raw feature rows on its own, and is saved as ``pipeline_<name>``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -23,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonecast.config import BASELINE_MODEL, SPLITS, FeatureSpec, ModelSettings
+from zonecast.functions.quantiles import exact_quantiles
 from zonecast.models import features as fx
 from zonecast.models.neural import KernelSVR, MLPRegressor
 from zonecast.operators import evaluation
@@ -83,7 +82,6 @@ def make_pipeline(name: str, labels: int, settings: ModelSettings = SETTINGS, sp
             est = KernelSVR(
                 featuresCol=fx.ZSCORED, labelCol="label", keyCols=keys, epsilon=s.svr_epsilon, C=s.svr_c,
                 components=s.svr_components, seed=s.seed, batchSize=s.batch_size, localEpochs=s.local_epochs,
-                holdout=s.holdout_frac,
             )
         else:
             est = MLPRegressor(
@@ -97,6 +95,24 @@ def make_pipeline(name: str, labels: int, settings: ModelSettings = SETTINGS, sp
     return Pipeline(stages=stages)
 
 
+def choose_tree_leaf(train: DataFrame, labels: int, settings: ModelSettings = SETTINGS, spec: FeatureSpec = SPEC) -> ModelSettings:
+    """Settle the smallest number of rows a tree leaf may have, from the training rows alone.
+
+    A single tree is fitted on the earlier part of the training hours for each candidate;
+    the one with the smallest error on the later part wins, the larger leaf on a tie.  No
+    leaf needs more than a tenth of the rows, so that trees can split on any input."""
+    most = max(1, train.count() // 10)
+    (cut,), _ = exact_quantiles(train.select(F.unix_seconds(spec.hour_col).alias("s")), "s", [settings.leaf_train_frac])
+    early, late = (train.where(c) for c in (F.unix_seconds(spec.hour_col) <= cut, F.unix_seconds(spec.hour_col) > cut))
+    errors = []
+    for leaf in sorted({min(leaf, most) for leaf in settings.tree_leaf_candidates}):
+        tried = replace(settings, tree_min_leaf=leaf)
+        scored = predictions(make_pipeline("decision_tree", labels, tried, spec).fit(early), late, spec)
+        error = scored.agg(F.avg((F.col("prediction") - F.col(spec.target)) ** 2)).first()[0]
+        errors.append((float("inf") if error is None else error, -leaf))
+    return replace(settings, tree_min_leaf=-min(errors)[1])
+
+
 def predictions(model: PipelineModel, rows: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
     """Scored rows: zone, hour, split (when present), target and prediction.  Rows the
     model cannot score (a NULL or NaN feature) are absent."""
@@ -119,34 +135,6 @@ def load_model(models_dir: str, name: str) -> PipelineModel:
     return PipelineModel.load(model_path(models_dir, name))
 
 
-@dataclass
-class TrainingRun:
-    """Fitted models of one run, where they are stored, and their scores."""
-
-    models_dir: str
-    labels: int
-    models: dict[str, PipelineModel] = field(default_factory=dict)
-    scores: DataFrame | None = None
-
-
-def fit_models(
-    labelled: DataFrame,
-    models_dir: str,
-    names: tuple[str, ...] = SETTINGS.models,
-    settings: ModelSettings = SETTINGS,
-    spec: FeatureSpec = SPEC,
-) -> TrainingRun:
-    """Fit every model on the training split only and save each with its preprocessing."""
-    train = labelled.where(F.col("split") == "train")
-    labels = count_zone_labels(train, spec)
-    run = TrainingRun(models_dir=models_dir, labels=labels)
-    for name in names:
-        model = make_pipeline(name, labels, settings, spec).fit(train)
-        save_model(model, models_dir, name)
-        run.models[name] = model
-    return run
-
-
 def score_models(
     spark: SparkSession,
     labelled: DataFrame,
@@ -174,6 +162,11 @@ def score_models(
     return grid.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def has_importances(model: PipelineModel) -> bool:
+    """Whether the fitted model has an importance measure of its own."""
+    return hasattr(model.stages[-1], "featureImportances") or hasattr(model.stages[-1], "coefficients")
+
+
 def importances(model: PipelineModel, spec: FeatureSpec = SPEC) -> list[tuple[str, float]]:
     """Named importances: impurity importance for trees, |coefficient| for linear.
 

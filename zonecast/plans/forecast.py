@@ -1,14 +1,18 @@
 """Training, selection, storage, scoring and reporting jobs of the forecast flow.
 
-The models of one input folder are fitted once per Spark application, on the
-training split only, saved under ``<work>/models/pipeline_<name>``, and reused by the
-leaderboards, the save/load check, the latest-day scoring and the reports.
+Models are fitted on the training split only and saved with their scores in a folder that
+belongs to the input and the settings, not to the application: a nightly scoring job in
+another Spark application finds them there and fits nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import threading
+from functools import reduce
+from operator import and_
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,25 +20,31 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonecast.config import BASELINE_MODEL, ModelSettings
-from zonecast.functions.sampling import fixed_size_by_key
+from zonecast.functions.sampling import fixed_size_by_key, random_ranks
 from zonecast.models import features as fx
 from zonecast.models import training
 from zonecast.operators import evaluation, quality, splits
-from zonecast.plans.batch import BatchRun, batch_run
+from zonecast.plans.batch import TRIPS_TABLE, BatchRun, batch_run, table_path
+from zonecast.session import fresh_folder, path_exists, shared_root, use_wall_clock
 from zonecast.sources import tables
+from zonecast.sources.landing import conform_trips, scan_landing
 
 
 class ForecastRun:
-    """Fitted models and scores of one ``BatchRun``."""
+    """Fitted models and scores of one ``BatchRun``, kept in ``store``.
 
-    def __init__(self, run: BatchRun, settings: ModelSettings = ModelSettings()):
+    A store is complete once it holds the scores, which are written last."""
+
+    def __init__(self, run: BatchRun, settings: ModelSettings = ModelSettings(), store: str | None = None):
         self.run = run
         self.spark = run.spark
         self.settings = settings
-        self.models_dir = f"{run.root}/models"
-        self.reports_dir = f"{run.root}/reports"
+        tag = hashlib.sha1(f"{run.root.rsplit('/', 1)[1]} {settings}".encode()).hexdigest()[:10]
+        self.store = store or f"{shared_root(self.spark)}/trained/{tag}"
+        self.models_dir = f"{self.store}/models"
+        self.reports_dir = f"{self.store}/reports"
         self._models: dict = {}
-        self._labels: int | None = None
+        self._fitted: tuple[int, ModelSettings] | None = None
         self._lock = threading.RLock()
         self._scores: DataFrame | None = None
 
@@ -45,29 +55,50 @@ class ForecastRun:
     def train(self) -> DataFrame:
         return self.run.labelled().where(F.col("split") == "train")
 
-    def labels(self) -> int:
+    def is_stored(self) -> bool:
+        return path_exists(self.spark, f"{self.store}/scores/_SUCCESS")
+
+    def fit(self, name: str):
+        """Fit pipeline ``name`` on the training split and save it."""
         with self._lock:
-            if self._labels is None:
-                self._labels = training.count_zone_labels(self.train(), self.spec)
-            return self._labels
+            if self._fitted is None:
+                labels = training.count_zone_labels(self.train(), self.spec)
+                self._fitted = labels, training.choose_tree_leaf(self.train(), labels, self.settings, self.spec)
+            self._models[name] = training.make_pipeline(name, *self._fitted, self.spec).fit(self.train())
+            training.save_model(self._models[name], self.models_dir, name)
+            return self._models[name]
 
     def model(self, name: str):
-        """The fitted pipeline ``name``, fitted on train and saved on first use."""
+        """The fitted pipeline ``name``: from memory, else from a complete store, else fitted now."""
         with self._lock:
             if name not in self._models:
-                m = training.make_pipeline(name, self.labels(), self.settings, self.spec).fit(self.train())
-                training.save_model(m, self.models_dir, name)
-                self._models[name] = m
+                if not self.is_stored():
+                    return self.fit(name)
+                self._models[name] = training.load_model(self.models_dir, name)
             return self._models[name]
 
     def all_models(self) -> dict:
         return {name: self.model(name) for name in self.settings.models}
 
+    def retrain(self) -> None:
+        """Fit and save every model anew, whatever the store holds, and then their scores."""
+        with self._lock:
+            models = {name: self.fit(name) for name in self.settings.models}
+            self._write_scores(models)
+
+    def _write_scores(self, models: dict) -> None:
+        scores = training.score_models(self.spark, self.run.labelled(), models, spec=self.spec)
+        scores.coalesce(1).write.mode("overwrite").parquet(f"{self.store}/scores")
+        self._scores = self.spark.read.parquet(f"{self.store}/scores")
+
     def scores(self) -> DataFrame:
         """Metrics per (model, split) for validation and test, baseline included."""
         with self._lock:
             if self._scores is None:
-                self._scores = training.score_models(self.spark, self.run.labelled(), self.all_models(), spec=self.spec)
+                if self.is_stored():
+                    self._scores = self.spark.read.parquet(f"{self.store}/scores")
+                else:
+                    self._write_scores(self.all_models())
             return self._scores
 
     def board(self, split: str) -> DataFrame:
@@ -89,16 +120,15 @@ def forget_forecasts(spark: SparkSession) -> None:
     app = spark.sparkContext.applicationId
     with _LOCK:
         for key in [k for k in _FORECASTS if k[0] == app]:
-            fr = _FORECASTS.pop(key)
-            if fr._scores is not None:
-                fr._scores.unpersist()
+            del _FORECASTS[key]
 
 
 def forecast_run(spark: SparkSession, folder: str) -> ForecastRun:
-    key = (spark.sparkContext.applicationId, folder)
+    run = batch_run(spark, folder)
+    key = (spark.sparkContext.applicationId, run.root)
     with _LOCK:
         if key not in _FORECASTS:
-            _FORECASTS[key] = ForecastRun(batch_run(spark, folder))
+            _FORECASTS[key] = ForecastRun(run)
         return _FORECASTS[key]
 
 
@@ -219,9 +249,10 @@ def test_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_training_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, save and score every model; metrics and rank per (model, split)."""
+    fr = forecast_run(spark, folder)
+    fr.retrain()
     validation_leaderboard(spark, folder)
     test_leaderboard(spark, folder)
-    fr = forecast_run(spark, folder)
     return evaluation.rank_leaderboard(fr.scores(), partition=["split"])
 
 
@@ -242,33 +273,17 @@ def model_save_load_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Per model: test rows scored by the loaded copy and the largest difference from
     the in-memory model's predictions (0.0 expected)."""
     fr = forecast_run(spark, folder)
-    spec = fr.spec
     test = fr.run.labelled().where(F.col("split") == "test")
-    keys = [spec.zone, spec.hour_col]
     out = []
     for name, model in fr.all_models().items():
-        training.save_model(model, fr.models_dir, name)
-        loaded = training.load_model(fr.models_dir, name)
-        before = training.predictions(model, test, spec).select(*keys, F.col("prediction").alias("p0")).alias("b")
-        after = training.predictions(loaded, test, spec).select(*keys, F.col("prediction").alias("p1")).alias("a")
-        same_key = F.col(f"a.{keys[0]}").eqNullSafe(F.col(f"b.{keys[0]}")) & (
-            F.col(f"a.{keys[1]}") == F.col(f"b.{keys[1]}")
-        )
-        joined = after.join(before, same_key, "full")
-        out.append(
-            joined.agg(
-                F.count(F.col("p1")).alias("rows_scored"),
-                F.max(
-                    F.when(F.col("p0").isNull() | F.col("p1").isNull(), F.lit(float("inf"))).otherwise(
-                        F.abs(F.col("p0") - F.col("p1"))
-                    )
-                ).alias("max_abs_diff"),
-            ).select(F.lit(name).alias("model"), "rows_scored", F.coalesce("max_abs_diff", F.lit(0.0)).alias("max_abs_diff"))
-        )
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+        # A copy of its own, so that the run's stored model isn't touched.
+        copies = fresh_folder(spark, "model-copies")
+        training.save_model(model, copies, name)
+        before = model.transform(test).withColumnRenamed("prediction", "before")
+        both = training.load_model(copies, name).transform(before.select(*test.columns, "before"))
+        difference = F.coalesce(F.max(F.abs(F.col("prediction") - F.col("before"))), F.lit(0.0))
+        out.append(both.agg(F.count("*").alias("rows_scored"), difference.alias("max_abs_diff")).select(F.lit(name).alias("model"), "*"))
+    return reduce(DataFrame.unionByName, out)
 
 
 def latest_day_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,13 +292,12 @@ def latest_day_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     fr = forecast_run(spark, folder)
     spec = fr.spec
     name = fr.deployed()
-    fr.model(name)
     model = training.load_model(fr.models_dir, name)
     rows = splits.trailing_day(fr.run.features(), spec)
     scored = training.predictions(model, rows, spec).select(
         spec.zone, spec.hour_col, spec.target, F.round("prediction", 2).alias("predicted_pickups")
     )
-    path = f"{fr.run.root}/predictions"
+    path = f"{fr.store}/predictions"
     tables.write_predictions(scored, path)
     return spark.read.parquet(path)
 
@@ -315,22 +329,82 @@ def _importance_frame(spark: SparkSession, pairs: list[tuple[str, float]], k: in
     )
 
 
-def feature_importance_top15(spark: SparkSession, folder: str) -> DataFrame:
-    """Top-15 named importances of the deployed model, or of the best-ranked model
-    that has a measure when the deployed one (kernel or neural) has none."""
+def permutation_importance(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """For each model and input: how much the validation error grows when that input's
+    values are dealt out again among the rows at random."""
     fr = forecast_run(spark, folder)
-    board = fr.board("validation").where(F.col("model") != BASELINE_MODEL)
-    ranked = [r["model"] for r in evaluation.rank_leaderboard(board).orderBy("rank").collect()]
-    order = [fr.deployed()] + [m for m in ranked if m != fr.deployed()]
-    for name in order:
-        try:
-            pairs = training.importances(fr.model(name), fr.spec)
-        except TypeError:
-            continue
-        df = _importance_frame(spark, pairs)
-        tables.write_csv_report(df, f"{fr.reports_dir}/feature_importance")
-        return df
-    raise TypeError("no fitted model reports feature importance")
+    return _permuted(fr, {**fr.all_models(), BASELINE_MODEL: None}, seed)
+
+
+def _permuted(fr: ForecastRun, models: dict, seed: int = 42) -> DataFrame:
+    """Rows are put in a random circle; each takes the value of the row some steps on."""
+    spec = fr.spec
+    inputs = [spec.zone, *spec.numeric_features]
+    usable = reduce(and_, [F.coalesce(~F.isnan(F.col(c).cast("double")), F.lit(False)) for c in inputs])
+    rows = fr.run.labelled().where((F.col("split") == "validation") & usable)
+    ranked = random_ranks(rows, [spec.zone, spec.hour_col], seed).persist(StorageLevel.MEMORY_AND_DISK)
+    n = ranked.count()
+    step = 1 + seed * 7919 % max(n - 1, 1)
+    donors = ranked.select(F.pmod(F.col("rank") + step, F.lit(max(n, 1))).alias("rank"), *[F.col(c).alias(f"other_{c}") for c in inputs])
+    dealt = ranked.join(donors, "rank").persist(StorageLevel.MEMORY_AND_DISK)
+    parts = []
+    for name, model in models.items():
+        for feature in [None, *inputs]:
+            changed = dealt.withColumn(feature, F.col(f"other_{feature}")) if feature else dealt
+            frame = changed.select(*rows.columns)
+            scored = training.predictions(model, frame, spec) if model else evaluation.persistence_predictions(frame, spec)
+            parts.append(scored.select(F.lit(name).alias("model"), F.lit(feature).cast("string").alias("feature"), ((F.col("prediction") - F.col(spec.target)) ** 2).alias("e")))
+    errors = {(r["model"], r["feature"]): (r["n"], r["rmse"]) for r in reduce(DataFrame.union, parts).groupBy("model", "feature").agg(F.count("e").alias("n"), F.sqrt(F.avg("e")).alias("rmse")).collect()}
+    none = (0, None)
+    table = []
+    for name in models:
+        scored, base = errors.get((name, None), none)
+        for feature in inputs:
+            permuted = errors.get((name, feature), none)[1]
+            table.append((name, feature, scored, base, permuted, permuted - base if scored else None))
+    frame = fr.spark.createDataFrame(table, "model string, feature string, n_scored long, base_rmse double, permuted_rmse double, imp double")
+    order = Window.partitionBy("model").orderBy(F.col("imp").desc_nulls_last(), "feature")
+    return frame.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def feature_importance_top15(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Top-15 named importances of ``model``, by default the deployed one.
+
+    Trees and linear models have a measure of their own; the kernel and neural models get
+    that of ``permutation_importance``."""
+    fr = forecast_run(spark, folder)
+    name = model or fr.deployed()
+    fitted = fr.model(name)
+    if training.has_importances(fitted):
+        pairs = training.importances(fitted, fr.spec)
+    else:
+        pairs = [(r["feature"], r["imp"] or 0.0) for r in _permuted(fr, {name: fitted}).collect()]
+    df = _importance_frame(spark, pairs)
+    tables.write_csv_report(df, f"{fr.reports_dir}/feature_importance")
+    return df
+
+
+def forecast_residuals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation error of the deployed model for each hour of the day, beside the baseline's."""
+    fr = forecast_run(spark, folder)
+    spec, name = fr.spec, fr.deployed()
+    rows = fr.run.labelled().where(F.col("split") == "validation")
+    scored = fr.model(name).transform(rows.withColumn("clock", F.hour(spec.hour_col))).select("clock", (F.col("prediction") - F.col(spec.target)).alias("e"))
+    baseline = F.avg(F.abs(F.col(spec.lag_cols[0]) - F.col(spec.target))).alias("baseline_mae")
+    hours = rows.groupBy(F.hour(spec.hour_col).alias("hour")).agg(F.count("*").alias("rows"), baseline)
+    errors = scored.groupBy(F.col("clock").alias("hour")).agg(F.count("e").alias("n_scored"), F.avg("e").alias("mean_error"), F.avg(F.abs("e")).alias("mae"), F.sqrt(F.avg(F.col("e") ** 2)).alias("rmse"))
+    out = hours.join(errors, "hour", "left")
+    return out.select("hour", "rows", "baseline_mae", F.lit(name).alias("model"), F.coalesce("n_scored", F.lit(0)).cast("long").alias("n_scored"), "mean_error", "mae", "rmse")
+
+
+def ordered_prediction_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The first stored latest-day predictions by hour and zone."""
+    fr = forecast_run(spark, folder)
+    path = f"{fr.store}/predictions"
+    stored = spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else latest_day_batch_scoring(spark, folder)
+    order = [F.col(fr.spec.hour_col).asc(), F.col(fr.spec.zone).asc_nulls_first()]
+    first = stored.orderBy(*order).limit(n)
+    return first.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("ordinal"), "*")
 
 
 def run_summary_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,10 +451,14 @@ def run_summary_report(spark: SparkSession, folder: str) -> DataFrame:
     return df
 
 
-def end_to_end_forecast_run(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole batch flow in one call: quality audit, clean table, features, split,
-    training and selection, saved models, latest-day scores and reports; returns the
-    run summary."""
+def end_to_end_forecast_run(spark: SparkSession, landing_dir: str, folder: str) -> DataFrame:
+    """The whole batch flow in one call, from a landing folder to the run summary.
+
+    Landed Parquet files, or CSV files if there are none, become the trip table of
+    ``folder``; then follow the quality audit, the clean table, features, training and
+    selection, saved models, latest-day scores and reports."""
+    use_wall_clock(spark)
+    conform_trips(scan_landing(spark, landing_dir)).write.mode("overwrite").parquet(table_path(folder, TRIPS_TABLE))
     fr = forecast_run(spark, folder)
     tables.write_csv_report(quality.quality_audit(fr.run.raw(), fr.run.cols), f"{fr.reports_dir}/quality_audit")
     model_training_selection(spark, folder)
