@@ -17,7 +17,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.textblocks import ALNUM, Block, blocks, words
+from zonecast.llm.textblocks import ALNUM, Block, blocks, slices, words
 
 WINDOW_WORDS = 10
 #: Most text of test items that is held at once; further items are searched in further rounds.
@@ -149,7 +149,7 @@ def find_contamination(
     indexes = _share_items(benchmark, item, item_text, window)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             n_words, n_hit, names, spans = [], [], [[] for _ in range(batch.num_rows)], [[] for _ in range(batch.num_rows)]
             for block in blocks(batch[text]):
                 hit = None

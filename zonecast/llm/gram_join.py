@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonecast.llm.components import connected_components
-from zonecast.llm.textblocks import NON_SPACE, Block, blocks, keyed, mix, windows, words
-from zonecast.session import fresh_folder
+from zonecast.llm.storage import stored
+from zonecast.llm.textblocks import NON_SPACE, Block, blocks, keyed, mix, slices, windows, words
 
 SHINGLE_WORDS = 4
 MIN_PERCENT = 85
@@ -34,12 +34,6 @@ MIN_PERCENT = 85
 _PACKED = "part int, sets binary, sizes binary, counts binary, grams binary, seen binary"
 
 
-def _stored(frame: DataFrame, name: str) -> DataFrame:
-    path = fresh_folder(frame.sparkSession, name)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
-
-
 def _gram_sets(block: Block, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text and hash of each text's distinct shingles, by text; then size and id of each text's set."""
     found = words(block, NON_SPACE, lower=True)
@@ -72,7 +66,7 @@ def shingle_sets(documents: DataFrame, *, key: str = "doc_id", text: str = "text
     kind = dict(documents.dtypes)[key]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             parts = [_gram_sets(b, size)[2:] for b in blocks(batch["text"])]
             if parts:
                 sizes, sets = (np.concatenate(x) for x in zip(*parts, strict=True))
@@ -121,7 +115,7 @@ def shared_shingles(documents: DataFrame, *, text: str = "text", size: int = SHI
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch["text"], 32 << 20):
+            for block in blocks(batch["text"]):
                 doc, grams, sizes, sets = _gram_sets(block, size)
                 once = np.zeros(len(block), bool)
                 once[np.unique(sets, return_index=True)[1]] = True
@@ -169,10 +163,16 @@ def shared_shingles(documents: DataFrame, *, text: str = "text", size: int = SHI
 
 
 def _may_link(a: str, b: str, min_percent: int) -> Column:
-    """Whether two sets can be similar enough, from their sizes and unshared shingles only."""
+    """Whether two sets with a shingle in common can be similar enough, if it is their rarest common one.
+
+    They have no more in common than the shared shingles of either, nor than what stands from
+    this shingle on in either. at is its place in the set, rarest first.
+    """
     common_a, common_b = F.col(f"{a}.n") - F.col(f"{a}.alone"), F.col(f"{b}.n") - F.col(f"{b}.alone")
     union = F.col(f"{a}.alone") + F.col(f"{b}.alone") + F.greatest(common_a, common_b)
-    return 100 * F.least(common_a, common_b) >= min_percent * union
+    from_here = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at"))
+    enough = (100 + min_percent) * from_here >= min_percent * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return enough & (100 * F.least(common_a, common_b) >= min_percent * union)
 
 
 def _links(pairs: DataFrame, fragments: DataFrame, min_percent: int) -> DataFrame:
@@ -192,32 +192,32 @@ def similar_sets(shared: DataFrame, *, min_percent: int = MIN_PERCENT) -> DataFr
     """
     grams = F.explode("grams")
     fragments = shared.select("set_id", grams.alias("g")).groupBy("set_id", F.floor(F.log2("g.seen")).alias("fragment"))
-    fragments = _stored(fragments.agg(F.collect_list("g.gram").alias("grams")), "gram-fragments")
+    fragments = stored(fragments.agg(F.collect_list("g.gram").alias("grams")), "gram-fragments")
 
     required = F.floor((min_percent * F.col("n") + 99) / 100)
     rarest = F.slice("grams", 1, (F.col("n") - required + 1 - F.col("alone")).cast("int"))
-    member = F.struct("alone", "n", "set_id").alias("b")
-    postings = _stored(shared.select(F.explode(F.transform(rarest, lambda g: g["gram"])).alias("gram"), member), "rare-shingles")
+    member = F.struct("alone", "n", "set_id", (F.col("alone") + F.col("i")).alias("at")).alias("b")
+    postings = stored(shared.select("*", F.posexplode(rarest).alias("i", "g")).select("g.gram", member), "rare-shingles")
 
     hubs = postings.groupBy("gram").agg(F.min("b").alias("a"), F.count("*").alias("held")).where("held > 1")
     stars = postings.join(hubs, "gram").where((F.col("a.set_id") != F.col("b.set_id")) & _may_link("a", "b", min_percent))
-    links = _stored(_links(stars, fragments, min_percent), "star-links")
+    links = stored(_links(stars, fragments, min_percent), "star-links")
     found = connected_components(links)
 
     # Who has a rival of another component that is near enough by the bound?
     component = F.coalesce("component", "b.set_id").alias("component")
     placed = postings.join(found, F.col("b.set_id") == F.col("node"), "left").select("gram", "b", component)
-    placed = _stored(placed, "placed-shingles")
+    placed = stored(placed, "placed-shingles")
     nearest = placed.groupBy("gram").agg(F.min(F.struct("b.alone", "component")).alias("near"))
     others = placed.join(nearest, "gram").where(F.col("component") != F.col("near.component"))
     second = others.groupBy("gram", "near").agg(F.min("b.alone").alias("next"))
     common = F.col("b.n") - F.col("b.alone")
     rival = F.when(F.col("component") == F.col("near.component"), F.col("next")).otherwise(F.col("near.alone"))
     open_ = placed.join(second, "gram").where(100 * common >= min_percent * (common + F.col("b.alone") + rival)).select("gram", "b", "component")
-    open_ = _stored(open_, "open-shingles")
+    open_ = stored(open_, "open-shingles")
     rivals = open_.select("gram", F.col("b").alias("a"), F.col("component").alias("other"))
     rest = open_.join(rivals, "gram").where((F.col("a.set_id") < F.col("b.set_id")) & (F.col("other") != F.col("component")) & _may_link("a", "b", min_percent))
-    more = _stored(_links(rest, fragments, min_percent), "other-links")
+    more = stored(_links(rest, fragments, min_percent), "other-links")
     return connected_components(links.union(more)) if more.take(1) else found
 
 
@@ -229,11 +229,12 @@ def near_duplicates(
     Documents link when their shingle sets have a Jaccard similarity of min_percent or more.
     A-Z count as a-z. Texts without words link with nothing. Repeated rows stay, and link.
     """
-    rows = _stored(shingle_sets(documents, key=key, text=text, size=size), "shingle-sets")
-    shared = _stored(shared_shingles(documents, text=text, size=size, min_percent=min_percent), "shared-shingles")
+    rows = stored(shingle_sets(documents, key=key, text=text, size=size), "shingle-sets")
+    shared = stored(shared_shingles(documents, text=text, size=size, min_percent=min_percent), "shared-shingles")
     components = similar_sets(shared, min_percent=min_percent)
     sets = rows.groupBy("set_id").agg(F.min(key).alias("first"))
-    sets = sets.join(components, F.col("set_id") == F.col("node"), "left")
-    linked = sets.where("component is not null").groupBy("component").agg(F.min("first").alias("component_id"))
+    # An unlinked set is a component of its own, so that joins have no key that most sets share.
+    sets = sets.join(components, F.col("set_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "set_id"))
+    linked = sets.where("node is not null").groupBy("component").agg(F.min("first").alias("component_id"))
     named = sets.join(linked, "component", "left").select("set_id", F.coalesce("component_id", "first").alias("component_id"))
     return rows.join(named, "set_id").select(key, "n_shingles", "component_id")

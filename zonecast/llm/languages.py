@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.textblocks import blocks, spans
+from zonecast.llm.textblocks import blocks, slices, spans
 
 UNDETERMINED = "und"
 
@@ -158,7 +158,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel, *, text: str =
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*shared.value.names, UNDETERMINED], dtype=object)
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch[text]
             best, score, kinds = identify(texts, shared.value)
             ascii_letter = pc.fill_null(pc.match_substring_regex(texts, "[A-Za-z]"), False).to_numpy(zero_copy_only=False)

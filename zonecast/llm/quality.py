@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from zonecast.llm.textblocks import NON_SPACE, Block, blocks, keyed, span_hashes, spans, windows, words
+from zonecast.llm.textblocks import NON_SPACE, Block, blocks, keyed, slices, span_hashes, spans, windows, words
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
@@ -70,21 +70,21 @@ def _block_statistics(block: Block) -> dict[str, np.ndarray]:
     }
 
 
-def text_statistics(documents: DataFrame, *, text: str = "text") -> DataFrame:
-    """Replace the text by its statistics; a null text has none of anything.
+def text_statistics(documents: DataFrame, *, text: str = "text", keep_text: bool = False) -> DataFrame:
+    """Replace the text by its statistics, or add them; a null text has none of anything.
 
     Words are runs without ASCII white space. n_dup_lines counts lines with a word that equal
     an earlier line of the text, n_repeat_words the words that lie in a three-word window
     found twice or more in the text. Lines and windows are compared by 64-bit hashes. Columns
     named like a statistic are replaced; all others stay.
     """
-    rest = [c for c in documents.columns if c not in (text, *STATISTICS)]
-    frame = documents.select(*[F.col(f"`{c}`") for c in rest], F.col(text).alias("_text"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema if f.name != "_text")
+    rest = [c for c in documents.columns if c not in STATISTICS and (keep_text or c != text)]
+    frame = documents.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*rest, text])])
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema if f.name in rest)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [_block_statistics(b) for b in blocks(batch["_text"])]
+        for batch in slices(batches):
+            parts = [_block_statistics(b) for b in blocks(batch[text])]
             if parts:
                 columns = [pa.array(np.concatenate([p[s] for p in parts]), pa.int64()) for s in STATISTICS]
                 yield pa.RecordBatch.from_arrays([*[batch[c] for c in rest], *columns], [*rest, *STATISTICS])

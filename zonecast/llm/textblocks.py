@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 
 _BYTES = np.arange(256)
 UPPER = (_BYTES >= 0x41) & (_BYTES <= 0x5A)
@@ -53,6 +53,14 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 _LOWER_VALUES = _BYTE_VALUES[np.where(UPPER, _BYTES + 32, _BYTES)]
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that what a task makes of them at once stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
+
+
 @dataclass
 class Block:
     """Whole texts end to end: text i holds data[offsets[i]:offsets[i + 1]]."""
