@@ -71,6 +71,7 @@ def format_conversations(
             # The text begins after the role and two marks, and ends before the last one.
             start = pa.array([len(r) // 4 + 2 for r in roles], pa.int32())
             yield pa.RecordBatch.from_arrays([batch["key"], batch["turn"], batch["role"], pa.array(ids, pa.binary()), start], ["key", "turn", "role", "ids", "start"])
+        encoder.forget_rare_words()
 
     encoded = frame.mapInArrow(encode, f"key {kinds['key']}, turn {kinds['turn']}, role string, ids binary, start int")
     gathered = encoded.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("turn", "role", "ids", "start"))).alias("turns"))

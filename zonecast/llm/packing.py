@@ -63,6 +63,7 @@ def tokenize_pieces(
                     columns.append(pa.array(ids, pa.list_(pa.int32())))
                     names.append("ids")
                 yield pa.RecordBatch.from_arrays(columns, names)
+        encoder.forget_rare_words()
 
     return documents.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(cut, schema)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -47,6 +48,12 @@ class WordTokenizer:
             for word in new:
                 del self.known[word]
 
+    def forget_rare_words(self, kept: int = 100_000) -> None:
+        """Keep only the words met first, which are mostly the frequent ones.
+
+        To be called at the end of a task: its process goes on to others that need the memory."""
+        self.known = dict(islice(self.known.items(), kept))
+
 
 _tokenizers: dict[str, WordTokenizer] = {}
 
