@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.storage import stored
 from zonecast.llm.textblocks import NON_SPACE, Block, blocks, keyed, slices, span_hashes, spans, windows, words
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -177,20 +178,25 @@ def _estimates(features: DataFrame, groups: list[str]) -> DataFrame:
 
 
 def judge_quality(
-    statistics: DataFrame, *, groups: tuple[str, ...] = ("lang", "source"), key: str = "doc_id", max_distance: float = MAX_DISTANCE
+    statistics: DataFrame,
+    *,
+    fit_on: DataFrame | None = None,
+    groups: tuple[str, ...] = ("lang", "source"),
+    key: str = "doc_id",
+    max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
     """Add base_failed (the fixed limits), distance and kept to a frame of text statistics.
 
     Only texts within the limits take part in the fit. Null languages and sources make groups
     of their own. Small groups lean on the usual spread, so a source with a single text
-    keeps it. distance is null for texts that fail the limits. Ask for a stored frame: it is
-    read three times.
+    keeps it. distance is null for texts that fail the limits. The fit reads its frame twice;
+    fit_on can give it a stored one of the same texts without other columns.
     """
     names = [f"_group{i}" for i in range(len(groups))]
-    frame = statistics.drop("base_failed", "distance", "kept").withColumns(
-        {"base_failed": fails_limits(), "_x": F.array(*_features()), **{n: F.col(f"`{g}`") for n, g in zip(names, groups, strict=True)}}
-    )
-    fitted = _estimates(frame.where(~F.col("base_failed")).select(*names, "_x", F.col(key).alias("_salt")), names)
+    added = {"base_failed": fails_limits(), "_x": F.array(*_features()), **{n: F.col(f"`{g}`") for n, g in zip(names, groups, strict=True)}}
+    frame, rows = (x.drop("base_failed", "distance", "kept").withColumns(added) for x in (statistics, statistics if fit_on is None else fit_on))
+    # Stored, the estimates have a known size, and few of them are joined without moving the texts.
+    fitted = stored(_estimates(rows.where(~F.col("base_failed")).select(*names, "_x", F.col(key).alias("_salt")), names), "quality-estimates")
     fitted = fitted.select(*[F.col(n).alias(f"{n}_fit") for n in names], "_centre", "_inverse")
     joined = frame.join(fitted, [F.col(n).eqNullSafe(F.col(f"{n}_fit")) for n in names], "left")
     k = len(FEATURES)
