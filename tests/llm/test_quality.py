@@ -1,5 +1,6 @@
 """Text statistics against a plain count, and the outlier rule on planted groups."""
 
+import os
 import re
 from collections import Counter
 
@@ -55,6 +56,14 @@ def test_outliers_go_and_small_or_unnamed_groups_stay(spark, monkeypatch):
     assert out[2000].kept and out[2001].base_failed and not out[2001].kept and not out[2002].kept
 
 
+def test_labelled_junk_goes_and_clean_texts_stay(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    documents, labels = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("documents", "labels"))
+    judged = quality.judge_quality(quality.text_statistics(documents)).where("not base_failed").join(labels, "doc_id")
+    kept = {(r.quality, r.kept): r["count"] for r in judged.groupBy("quality", "kept").count().collect()}
+    assert kept.keys() == {(0, False), (1, True)}
+
+
 def test_odd_and_empty_tables(spark):
     documents = spark.createDataFrame([(1, None, 3), (1, "a b", None)], "doc_id long, text string, n_words int")
     rows = quality.text_statistics(documents).orderBy("n_words").collect()

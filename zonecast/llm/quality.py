@@ -29,8 +29,9 @@ MAX_REPEAT_PERCENT = 50
 FEATURES = {"log_words": 1.0, "word_length": 0.25, "symbol_share": 0.07, "dup_line_share": 0.25, "repeat_share": 0.25}
 PRIOR_ROWS = 50
 CHUNK_ROWS = 5_000
-#: Squared Mahalanobis distance above which a text is rejected.
-MAX_DISTANCE = 60.0
+#: Squared Mahalanobis distance above which a text is rejected: the 0.999 quantile of the
+#: chi-square distribution with a degree of freedom for each of the five features.
+MAX_DISTANCE = 20.515
 
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(SYMBOLS, np.uint8))
 _LINE = np.arange(256) != 0x0A
