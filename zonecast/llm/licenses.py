@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 #: Every signature has one of these in it.
-STEMS = ("licen", "copyright", " reserved ", " spdx ", "creativecommons", " public domain ", " cc ", " gpl", "lgpl", "agpl")
+STEMS = ("licen", "copyright", " reserved ", " spdx ", "creativecommons", " public domain ", " cc ", " gpl", "lgpl", "agpl", "without restriction", "redistribution and use")
 
 TAG, VERSIONED, NAMED = 3, 2, 1
 
@@ -72,9 +72,9 @@ COMMONS_VERSIONS = ("1 0", "2 0", "2 5", "3 0", "4 0")
 
 #: label, keyword, priority and pattern of sentences from license texts and notices.
 SENTENCES = (
-    ("mit", "without restriction", VERSIONED, "deal in the software without restriction including without limitation the rights.{0,200}?copyright"),
-    ("bsd", "redistribution and use", VERSIONED, "redistribution and use in source and binary forms.{0,200}?copyright"),
-    ("isc", "permission to use copy modify", VERSIONED, "permission to use copy modify and or distribute this software.{0,200}?copyright"),
+    ("mit", "without restriction", VERSIONED, "deal in the software without restriction including without limitation the rights to use copy modify"),
+    ("bsd", "redistribution and use", VERSIONED, "redistribution and use in source and binary forms(?: with or without modification)? (?:are|is) permitted"),
+    ("isc", "permission to use copy modify", VERSIONED, "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
     ("public-domain", "public domain", NAMED, "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
     ("cc0", " cc0 ", NAMED, "cc0.{0,20}? public domain"),
     ("reserved", "rights reserved", NAMED, "(?:copyright (?:c )?[0-9]{4} .{0,80}? )?all rights reserved"),
@@ -100,7 +100,7 @@ def signature_rules() -> list[Rule]:
         for v in versions:
             number = v.removesuffix(" 0") + "(?: 0)?" if v.endswith(" 0") or " " not in v else v
             own = f"{label}-{v.replace(' ', '.')}"
-            rules.append(Rule(f"{own}: name {keyword.strip()}", own, keyword, VERSIONED, f"{name},? (?:v|version |v )?{number}(?: or (?:any )?later(?: version)?)?"))
+            rules.append(Rule(f"{own}: name {keyword.strip()}", own, keyword, VERSIONED, f"{name} ?(?:v|version |v )?{number}(?: or (?:any )?later(?: version)?)?"))
             rules.append(Rule(f"{own}: tag {keyword.strip()}", own, " spdx ", TAG, f"spdx license identifier {label.replace('-', ' ')} {number}(?: only| or later)?"))
         rules.append(Rule(f"{label}: tag {keyword.strip()}", label, " spdx ", TAG, f"spdx license identifier {label.replace('-', ' ')}"))
     for tag, words in COMMONS.items():
