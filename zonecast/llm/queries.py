@@ -5,7 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonecast.llm import chat, decontamination, gram_join, languages, licenses, packing, page_text, quality, url_filters, warc_packages
+from zonecast.llm import (
+    chat,
+    decontamination,
+    gram_join,
+    languages,
+    lexical_search,
+    licenses,
+    manifest,
+    packing,
+    page_text,
+    quality,
+    quality_classifier,
+    url_filters,
+    warc_packages,
+)
 from zonecast.session import fresh_folder
 from zonecast.llm.storage import stored
 
@@ -19,6 +33,9 @@ URL_RULES = [
 #: Hosts with one of these words in their name go on the block list.
 BLOCKED_WORDS = ("casino", "pills", "spam", "porn", "viagra", "warez")
 
+#: Rows of a table of ids and labels that may be sent to every executor: about 16 MB.
+BROADCAST_ROWS = 1_000_000
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -115,3 +132,37 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2(loss.cast("binary"), 256).alias("loss_sha256"),
         F.length("rendered").cast("bigint").alias("formatted_chars"),
     )
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, by a model fitted on the labelled ones that are not held out."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", languages.held_out(F.col("doc_id")).alias("held_out"))
+    labels = _table(spark, folder, "labels").select("doc_id", "quality")
+    if labels.count() <= BROADCAST_ROWS:
+        labels = F.broadcast(labels)
+    model = quality_classifier.fit_quality(documents.where(~F.col("held_out")).join(labels, "doc_id"))
+    scored = quality_classifier.score_quality(documents, model, score="score")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 best documents for every item of the benchmark."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in the manifest, and whether it still proves to belong there.
+
+    The proofs are tried on a copy in which about a seventh of the documents have another n_chars."""
+    documents = _table(spark, folder, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in fields]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    leaves = documents.select("doc_id", "lang", manifest.row_digest(*map(F.col, fields)).alias("leaf"), F.when(tampered, manifest.row_digest(*changed)).alias("changed"))
+    proved = manifest.append_manifest(leaves, group="lang", order=["doc_id"], digest="leaf")
+    folded = proved.withColumn("folded_root", manifest.fold(F.coalesce("changed", "leaf"), F.col("proof")))
+    siblings = F.array_join(F.transform("proof", lambda s: s["digest"]), "")
+    return folded.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
