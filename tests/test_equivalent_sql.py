@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from zonecast.plans import batch, equivalent_sql, streams
+from zonecast.plans import batch, equivalent_sql, landings, streams
 
 JOBS = {
     "conform_schema": batch.conform_schema,
@@ -34,6 +34,7 @@ JOBS = {
     "demand_by_day_of_week": batch.demand_by_day_of_week,
     "top_zones_by_pickups": batch.top_zones_by_pickups,
     "earliest_trips_for_stream": batch.earliest_trips_for_stream,
+    "incremental_trip_load": landings.incremental_trip_load,
     "stream_late_rows": streams.stream_late_rows,
     "stream_closed_windows_batch": streams.stream_closed_windows_batch,
     "stream_open_windows": streams.stream_open_windows,

@@ -121,8 +121,10 @@ def test_clean_table_round_trip_replaces_and_prunes(spark, tmp_dir):
     assert back.schema["pickup_date"].dataType.simpleString() == "date"
     assert sorted(str(r[0]) for r in back.select("pickup_date").collect()) == ["2025-03-01", "2025-03-02", "2025-03-03"]
     march = tables.read_clean_table(spark, path, "2025-03-01", "2025-03-02")
-    plan = march._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "pickup_date" in plan
+    # Of the three dates stored, the scan lists two.
+    march.collect()
+    scan = march._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numPartitions").value() == 2
     assert march.count() == 2
 
 
@@ -159,3 +161,21 @@ def test_csv_fields_are_read_strictly(spark, tmp_dir):
     assert [str(r.trip_distance) if r.trip_distance != r.trip_distance else r.trip_distance for r in rows[:-1]] == list(fields.values())
     assert {r.VendorID for r in rows[:-1]} == {None}
     assert (rows[-1].VendorID, rows[-1].store_and_fwd_flag) == (7, 'x"y\\')
+
+
+def test_files_of_differing_types_load_together(spark, tmp_dir):
+    """Two files of made-up trips: one as declared, one with other types, another order and a column more."""
+    rows = [trip(VendorID=i, passenger_count=p, store_and_fwd_flag=f) for i, (p, f) in enumerate([(1.0, " N"), (None, None), (float("nan"), "")])]
+    declared = trips_df(spark, rows)
+    other = declared.where("VendorID < 2").selectExpr("1.5 AS airport_fee", *[f"CAST({c} AS {'BIGINT' if c in ('VendorID', 'passenger_count') else 'STRING' if c == 'fare_amount' else declared.schema[c].dataType.simpleString()}) AS {c}" for c in reversed(declared.columns)])
+    os.makedirs(os.path.join(tmp_dir, "landing"))
+    for name, frame in (("b.parquet", declared), ("a.parquet", other)):
+        frame.coalesce(1).write.parquet(os.path.join(tmp_dir, name))
+        (part,) = [f for f in os.listdir(os.path.join(tmp_dir, name)) if f.endswith(".parquet")]
+        shutil.copy(os.path.join(tmp_dir, name, part), os.path.join(tmp_dir, "landing", name))
+    found = landing.read_landed_trips(spark, os.path.join(tmp_dir, "landing"))
+    assert found.schema[:-1] == declared.schema
+    want = [(*r, "b.parquet") for r in rows] + [(*r, "a.parquet") for r in rows[:2]]
+    assert _nan_safe([tuple(r) for r in found.collect()]) == _nan_safe(want)
+    with pytest.raises(landing.EmptyLandingFolder):
+        landing.read_landed_trips(spark, os.path.join(tmp_dir, "none"))

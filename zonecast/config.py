@@ -84,6 +84,9 @@ class FeatureSpec:
     target: str = "pickup_count"
     lags: tuple[int, ...] = (1, 24, 168)
     rolling_rows: int = 24
+    # Means over the trips of the hour itself, known only once it is over; leave them out
+    # to forecast an hour that is still to come.
+    trip_means: tuple[str, ...] = ("avg_distance", "avg_fare", "avg_duration")
 
     @property
     def lag_cols(self) -> list[str]:
@@ -105,9 +108,7 @@ class FeatureSpec:
             "is_weekend",
             "month",
             "day",
-            "avg_distance",
-            "avg_fare",
-            "avg_duration",
+            *self.trip_means,
             *self.lag_cols,
             self.rolling_col,
         ]

@@ -9,6 +9,8 @@ however many trips it has: the trip-level skew is absorbed by the partial aggreg
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,3 +78,30 @@ def clock_gaps(panel: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
     gap = F.unix_seconds(spec.hour_col) - F.unix_seconds("previous") > 3600
     out = rows.groupBy(spec.zone).agg(F.count("*").alias("feature_rows"), F.count_if(gap).alias("gap_rows"))
     return out.withColumn("gap_share", F.col("gap_rows") / F.col("feature_rows"))
+
+
+def latest_rows(panel: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
+    """Each zone's newest panel rows, as many as the longest lag needs, with their count.
+
+    This is all that a forecast needs of the past, and it can be kept up to date: see
+    ``merge_latest``.  Spark drops older rows in every task before it shuffles them."""
+    newest = F.row_number().over(Window.partitionBy(spec.zone).orderBy(F.desc(spec.hour_col)))
+    rows = panel.select(spec.zone, spec.hour_col, spec.target).withColumn("rows_back", newest)
+    return rows.where(F.col("rows_back") <= max(spec.lags))
+
+
+def merge_latest(kept: DataFrame, added: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
+    """``latest_rows`` of a panel to which the counts of further trips have been added."""
+    rows = kept.drop("rows_back").unionByName(added.select(spec.zone, spec.hour_col, spec.target))
+    return latest_rows(rows.groupBy(spec.zone, spec.hour_col).agg(F.sum(spec.target).alias(spec.target)), spec)
+
+
+def next_rows(latest: DataFrame, hour: dt.datetime, spec: FeatureSpec = SPEC) -> DataFrame:
+    """One row per zone for an hour without trips yet: calendar and history, the count NULL.
+
+    Zones with a shorter history than the longest lag have none."""
+    back = {f"lag_{n}h": F.max(F.when(F.col("rows_back") == n, F.col(spec.target))) for n in spec.lags}
+    mean = F.avg(F.when(F.col("rows_back") <= spec.rolling_rows, F.col(spec.target)))
+    history = latest.groupBy(spec.zone).agg(*[c.alias(n) for n, c in back.items()], mean.alias(spec.rolling_col))
+    rows = history.where(F.col(f"lag_{max(spec.lags)}h").isNotNull()).withColumn(spec.hour_col, F.lit(hour).cast("timestamp"))
+    return add_calendar(rows, spec).withColumn(spec.target, F.lit(None).cast("long"))

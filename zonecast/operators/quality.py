@@ -137,9 +137,15 @@ def clean_trips(
 ) -> DataFrame:
     """The cleaning chain: dedup, validity filters, passenger imputation, duration
     bounds and the partition date.  Output: 18 trip columns + duration + date."""
+    return clean_distinct_trips(dedup_trips(raw), cap, rules, c)
+
+
+def clean_distinct_trips(
+    trips: DataFrame, cap: float, rules: CleaningRules = RULES, c: TripColumns = C
+) -> DataFrame:
+    """The cleaning chain after deduplication, for trips that have no repeats."""
     return (
-        raw.transform(dedup_trips)
-        .transform(lambda d: keep_positive_fare_distance(d, c))
+        trips.transform(lambda d: keep_positive_fare_distance(d, c))
         .transform(lambda d: keep_distance_at_most(d, cap, c))
         .transform(lambda d: keep_dropoff_after_pickup(d, c))
         .transform(lambda d: keep_years(d, rules, c))

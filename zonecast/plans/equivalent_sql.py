@@ -373,7 +373,25 @@ SELECT VendorID, CAST(tpep_pickup_datetime AS TIMESTAMP) AS tpep_pickup_datetime
        tip_amount, tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee, source_file
 FROM trip_records"""
 
+# What each landed file adds to a table without repeats: a trip belongs to the first file that has it.
+INCREMENTAL_LOAD_SQL = """
+WITH trips AS (
+  SELECT COLUMNS(* EXCLUDE (airport_fee, source_file)), min(source_file) AS source_file
+  FROM trip_records GROUP BY ALL
+), files AS (
+  SELECT source_file, count(*) AS input_rows FROM trip_records GROUP BY source_file
+), new AS (
+  SELECT source_file, count(*) AS n,
+         count(DISTINCT CAST(tpep_pickup_datetime AS DATE)) + max(CASE WHEN tpep_pickup_datetime IS NULL THEN 1 ELSE 0 END) AS dates
+  FROM trips GROUP BY source_file
+)
+SELECT source_file, input_rows, coalesce(n, 0) AS new_trips, input_rows - coalesce(n, 0) AS repeated_rows,
+       coalesce(dates, 0) AS dates_changed, CAST(sum(coalesce(n, 0)) OVER (ORDER BY source_file) AS BIGINT) AS stored_trips
+FROM files LEFT JOIN new USING (source_file)
+"""
+
 QUERIES: dict[str, str] = {
+    "incremental_trip_load": INCREMENTAL_LOAD_SQL,
     "landing_scan": LANDED_TRIPS_SQL,
     "conform_schema": CONFORMED_TRIPS_SQL,
     "quality_audit": QUALITY_AUDIT_SQL,

@@ -1,8 +1,9 @@
 """Training, selection, storage, scoring and reporting jobs of the forecast flow.
 
-Models are fitted on the training split only and saved with their scores in a folder that
-belongs to the input and the settings, not to the application: a nightly scoring job in
-another Spark application finds them there and fits nothing.
+Models are fitted on the training split only. A training run stores them with their scores as a
+new version in the registry of its input folder, outside the application, and puts the version in
+use once it is complete. A nightly scoring job in another Spark application loads the version in
+use and fits nothing, even when new trips have landed since.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from zonecast.config import BASELINE_MODEL, ModelSettings
 from zonecast.functions.sampling import fixed_size_by_key, random_ranks
 from zonecast.models import features as fx
 from zonecast.models import training
+from zonecast.models.registry import ModelRegistry
 from zonecast.operators import evaluation, quality, splits
 from zonecast.plans.batch import TRIPS_TABLE, BatchRun, batch_run, table_path
 from zonecast.session import fresh_folder, path_exists, shared_root, use_wall_clock
@@ -31,18 +33,17 @@ from zonecast.sources.landing import conform_trips, scan_landing
 
 
 class ForecastRun:
-    """Fitted models and scores of one ``BatchRun``, kept in ``store``.
+    """Fitted models and scores of one ``BatchRun``, and the registry of its folder's models."""
 
-    A store is complete once it holds the scores, which are written last."""
-
-    def __init__(self, run: BatchRun, settings: ModelSettings = ModelSettings(), store: str | None = None):
+    def __init__(self, run: BatchRun, settings: ModelSettings = ModelSettings(), root: str | None = None):
         self.run = run
         self.spark = run.spark
         self.settings = settings
-        tag = hashlib.sha1(f"{run.root.rsplit('/', 1)[1]} {settings}".encode()).hexdigest()[:10]
-        self.store = store or f"{shared_root(self.spark)}/trained/{tag}"
-        self.models_dir = f"{self.store}/models"
-        self.reports_dir = f"{self.store}/reports"
+        tag = hashlib.sha1(f"{run.folder} {settings}".encode()).hexdigest()[:10]
+        self.registry = ModelRegistry(self.spark, root or f"{shared_root(self.spark)}/trained/{tag}")
+        self.reports_dir = f"{self.registry.root}/reports"
+        self.predictions_dir = f"{self.registry.root}/predictions"
+        self._input = run.root.rsplit("-", 1)[1]
         self._models: dict = {}
         self._fitted: tuple[int, ModelSettings] | None = None
         self._lock = threading.RLock()
@@ -55,52 +56,62 @@ class ForecastRun:
     def train(self) -> DataFrame:
         return self.run.labelled().where(F.col("split") == "train")
 
-    def is_stored(self) -> bool:
-        return path_exists(self.spark, f"{self.store}/scores/_SUCCESS")
-
     def fit(self, name: str):
-        """Fit pipeline ``name`` on the training split and save it."""
+        """Fit pipeline ``name`` on the training split."""
         with self._lock:
             if self._fitted is None:
                 labels = training.count_zone_labels(self.train(), self.spec)
                 self._fitted = labels, training.choose_tree_leaf(self.train(), labels, self.settings, self.spec)
             self._models[name] = training.make_pipeline(name, *self._fitted, self.spec).fit(self.train())
-            training.save_model(self._models[name], self.models_dir, name)
             return self._models[name]
 
     def model(self, name: str):
-        """The fitted pipeline ``name``: from memory, else from a complete store, else fitted now."""
+        """The pipeline ``name`` fitted on these trips: from memory, else from storage, else fitted now."""
         with self._lock:
             if name not in self._models:
-                if not self.is_stored():
+                version = self.registry.current(self._input)
+                if version is None:
                     return self.fit(name)
-                self._models[name] = training.load_model(self.models_dir, name)
+                self._models[name] = training.load_model(self.registry.folder(version), name)
             return self._models[name]
 
     def all_models(self) -> dict:
         return {name: self.model(name) for name in self.settings.models}
 
     def retrain(self) -> None:
-        """Fit and save every model anew, whatever the store holds, and then their scores."""
+        """Fit every model anew, whatever the registry holds, and put them in use."""
         with self._lock:
-            models = {name: self.fit(name) for name in self.settings.models}
-            self._write_scores(models)
+            self._publish({name: self.fit(name) for name in self.settings.models})
 
-    def _write_scores(self, models: dict) -> None:
+    def _publish(self, models: dict) -> str:
+        version = self.registry.new_version(self._input)
+        folder = self.registry.folder(version)
+        for name, model in models.items():
+            training.save_model(model, folder, name)
         scores = training.score_models(self.spark, self.run.labelled(), models, spec=self.spec)
-        scores.coalesce(1).write.mode("overwrite").parquet(f"{self.store}/scores")
-        self._scores = self.spark.read.parquet(f"{self.store}/scores")
+        scores.coalesce(1).write.parquet(f"{folder}/scores")
+        self.registry.publish(version)
+        self._scores = self.version_scores(version)
+        return version
+
+    def version_scores(self, version: str) -> DataFrame:
+        """Metrics per (model, split) that a version had on the trips it was trained for."""
+        return self.spark.read.parquet(f"{self.registry.folder(version)}/scores")
 
     def scores(self) -> DataFrame:
         """Metrics per (model, split) for validation and test, baseline included."""
         with self._lock:
             if self._scores is None:
-                if self.is_stored():
-                    self._scores = self.spark.read.parquet(f"{self.store}/scores")
-                else:
-                    self._write_scores(self.all_models())
+                self._scores = self.version_scores(self.registry.current(self._input) or self._publish(self.all_models()))
             return self._scores
 
+    def in_use(self) -> tuple[str, str]:
+        """The version in use and the name of its deployed model; models are fitted only if there is none."""
+        with self._lock:
+            version = self.registry.current() or self._publish(self.all_models())
+        board = self.version_scores(version).where(F.col("split") == "validation")
+        return version, evaluation.select_winner(board).first()["best_ml_model"]
+
     def board(self, split: str) -> DataFrame:
         return self.scores().where(F.col("split") == split).drop("split")
 
@@ -291,15 +302,14 @@ def latest_day_batch_scoring(spark: SparkSession, folder: str) -> DataFrame:
     the predictions table is replaced and read back."""
     fr = forecast_run(spark, folder)
     spec = fr.spec
-    name = fr.deployed()
-    model = training.load_model(fr.models_dir, name)
+    version, name = fr.in_use()
+    model = training.load_model(fr.registry.folder(version), name)
     rows = splits.trailing_day(fr.run.features(), spec)
     scored = training.predictions(model, rows, spec).select(
         spec.zone, spec.hour_col, spec.target, F.round("prediction", 2).alias("predicted_pickups")
     )
-    path = f"{fr.store}/predictions"
-    tables.write_predictions(scored, path)
-    return spark.read.parquet(path)
+    tables.write_predictions(scored, fr.predictions_dir)
+    return spark.read.parquet(fr.predictions_dir)
 
 
 def pred_vs_actual_sample(spark: SparkSession, folder: str, size: int = 5_000, seed: int = 42) -> DataFrame:
@@ -400,7 +410,7 @@ def forecast_residuals_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 def ordered_prediction_preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The first stored latest-day predictions by hour and zone."""
     fr = forecast_run(spark, folder)
-    path = f"{fr.store}/predictions"
+    path = fr.predictions_dir
     stored = spark.read.parquet(path) if path_exists(spark, f"{path}/_SUCCESS") else latest_day_batch_scoring(spark, folder)
     order = [F.col(fr.spec.hour_col).asc(), F.col(fr.spec.zone).asc_nulls_first()]
     first = stored.orderBy(*order).limit(n)

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from zonecast.config import STREAM_SCHEMA, TRIP_COLUMNS, TRIP_SCHEMA
+from zonecast.config import TRIP_COLUMNS, TRIP_SCHEMA
 
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
+#: Files whose stored schema is looked up at the same time.
+FOOTERS_AT_ONCE = 16
+
 #: What a field must look like to be read as a number or time; anything else is NULL.
 INTEGER_FIELD = r"^[+-]?[0-9]+$"
 TIMESTAMP_FIELD = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
@@ -26,6 +32,14 @@ def read_trip_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def landed_files(spark: SparkSession, folder: str, suffix: str = ".parquet") -> list[str]:
+    """Paths of the files of a landing folder whose names end in ``suffix``, sorted; none if there is no folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = store.listStatus(path) if store.exists(path) else []
+    return sorted(f.getPath().toString() for f in found if f.isFile() and f.getPath().getName().endswith(suffix))
+
+
 def scan_landing_parquet(spark: SparkSession, folder: str, file_col: str = "source_file") -> DataFrame:
     """All ``*.parquet`` files of a landing folder as one table.
 
@@ -33,12 +47,9 @@ def scan_landing_parquet(spark: SparkSession, folder: str, file_col: str = "sour
     the file that carried each row, taken from the scan's file metadata.  Other files
     in the folder are ignored.  A folder without a Parquet file is an error.
     """
-    reader = spark.read.option("pathGlobFilter", "*.parquet")
-    # Reading files of an unknown schema fails unless there is at least one.
-    try:
-        df = reader.parquet(folder)
-    except AnalysisException as exc:
-        raise EmptyLandingFolder(f"no Parquet file in landing folder {folder}") from exc
+    if not landed_files(spark, folder):
+        raise EmptyLandingFolder(f"no Parquet file in landing folder {folder}")
+    df = spark.read.option("pathGlobFilter", "*.parquet").parquet(folder)
     if file_col in df.columns:
         df = df.drop(file_col)
     # Zone-free Parquet timestamps read as TIMESTAMP_NTZ; in the UTC session the jobs
@@ -50,6 +61,35 @@ def scan_landing_parquet(spark: SparkSession, folder: str, file_col: str = "sour
     return df.select(*cols, F.col("_metadata.file_name").alias(file_col))
 
 
+def read_landed_trips(spark: SparkSession, folder: str, schema: T.StructType = TRIP_SCHEMA, file_col: str = "source_file") -> DataFrame:
+    """All Parquet files of a landing folder as trips with the declared columns and types.
+
+    Files may store a column under different types, in another order, or with further columns
+    beside it.  Those of one stored schema are read together and cast to the declared types;
+    ``file_col`` is the name of the file that carried each row.  A folder without a Parquet file
+    is an error."""
+    files = landed_files(spark, folder)
+    if not files:
+        raise EmptyLandingFolder(f"no Parquet file in landing folder {folder}")
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        stored = list(pool.map(lambda f: spark.read.parquet(f).schema, files))
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for file, kind in zip(files, stored):
+        groups.setdefault(kind.json(), (kind, []))[1].append(file)
+    parts = [
+        spark.read.schema(kind).parquet(*own).select(*_declared(kind.names, schema), F.col("_metadata.file_name").alias(file_col))
+        for kind, own in groups.values()
+    ]
+    return reduce(DataFrame.union, parts)
+
+
+def _declared(stored: list[str], schema: T.StructType) -> list[Column]:
+    missing = [f.name for f in schema.fields if f.name not in stored]
+    if missing:
+        raise ValueError(f"trip rows lack declared columns: {missing}")
+    return [F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields]
+
+
 def conform_trips(df: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFrame:
     """Select the declared columns by name and cast each to its declared type.
 
@@ -57,10 +97,7 @@ def conform_trips(df: DataFrame, schema: T.StructType = TRIP_SCHEMA) -> DataFram
     and zone-free timestamps keep their wall-clock value (in a UTC session).  A value
     that its declared type can't hold becomes NULL.
     """
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"trip rows lack declared columns: {missing}")
-    return df.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+    return df.select(*_declared(df.columns, schema))
 
 
 def csv_value(text: Column, kind: T.DataType) -> Column:
@@ -111,27 +148,16 @@ def read_trip_csv(
 
 def scan_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The landed trips of a folder: its Parquet files if it has any, otherwise its CSV files."""
-    try:
-        return scan_landing_parquet(spark, folder)
-    except EmptyLandingFolder:
-        return read_trip_csv(spark, folder, pattern="*.csv")
-
-
-def read_stream_csv_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the 4-column stream files of a folder as one batch (declared schema)."""
-    return (
-        spark.read.schema(STREAM_SCHEMA)
-        .option("header", True)
-        .option("timestampFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(folder)
-    )
+    if landed_files(spark, folder):
+        return read_landed_trips(spark, folder)
+    return read_trip_csv(spark, folder, pattern="*.csv")
 
 
 __all__ = [
     "EmptyLandingFolder",
     "TRIP_COLUMNS",
     "conform_trips",
-    "read_stream_csv_batch",
+    "read_landed_trips",
     "read_trip_csv",
     "read_trip_table",
     "scan_landing",

@@ -65,8 +65,8 @@ def write_csv_report(df: DataFrame, path: str) -> None:
 
 
 def write_json_report(df: DataFrame, path: str) -> None:
-    """Write a small report as one JSON document (one line per row), replacing old output."""
-    df.coalesce(1).write.mode("overwrite").json(path)
+    """Write a small report as one JSON document (one line per row, NULL fields included), replacing old output."""
+    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
 def write_predictions(df: DataFrame, path: str) -> None:
