@@ -2,13 +2,14 @@ import datetime as dt
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from zonecast.models import features as fx
 from zonecast.models import training
-from zonecast.models.neural import KernelSVR, MLPRegressor
+from zonecast.models.neural import KernelSVR, MLPRegressor, _average_blocks
 from zonecast.operators import evaluation, panel, splits
 
 
@@ -122,3 +123,14 @@ def test_metrics_of_fitted_models_use_shared_definitions(spark, planted):
     preds = evaluation.persistence_predictions(planted)
     m = evaluation.regression_metrics(preds, ["split"], actual="pickup_count")
     assert m.count() == 3
+
+
+def test_averages_do_not_depend_on_the_order_of_blocks():
+    random = np.random.default_rng(2)
+    rows = [{**{k: random.normal(size=50).tolist() for k in "wmv"}, "t": i, "n": i * 37 % 11, "loss": random.random(), "scored": 3, "block": i} for i in range(40)]
+    want = None
+    for _ in range(5):
+        random.shuffle(rows)
+        (found,) = _average_blocks(pa.RecordBatch.from_pylist(rows[i : i + 7]) for i in range(0, 40, 7))
+        assert want is None or found.equals(want)
+        want = found

@@ -226,6 +226,7 @@ def train_data_parallel(
                     "n": [int(n)],
                     "loss": [float(np.sum(loss))],
                     "scored": [int(len(loss))],
+                    "block": [pid],
                 },
                 schema=pa.schema(
                     [
@@ -236,12 +237,13 @@ def train_data_parallel(
                         ("n", pa.int64()),
                         ("loss", pa.float64()),
                         ("scored", pa.int64()),
+                        ("block", pa.int64()),
                     ]
                 ),
             )
 
-        schema = "w array<double>, m array<double>, v array<double>, t long, n long, loss double, scored long"
-        parts = data.mapInArrow(run, schema).repartition(AVERAGING_TASKS).mapInArrow(_average_blocks, schema).collect()
+        schema = "w array<double>, m array<double>, v array<double>, t long, n long, loss double, scored long, block long"
+        parts = data.mapInArrow(run, schema).repartition(AVERAGING_TASKS, "block").mapInArrow(_average_blocks, schema).collect()
         state.unpersist()
         total, scored = sum(r["n"] for r in parts), sum(r["scored"] for r in parts)
         if not total:
@@ -266,14 +268,16 @@ AVERAGING_TASKS = 8
 
 
 def _average_blocks(batches):
-    """One row for the blocks of a task: weights averaged by row count, the rest summed."""
-    rows = [r for b in batches for r in b.to_pylist()]
+    """One row for the blocks of a task: weights averaged by row count, the rest summed.
+
+    Blocks are added up by number, so that the sums don't depend on which arrives first."""
+    rows = sorted((r for b in batches for r in b.to_pylist()), key=lambda r: r["block"])
     if not rows:
         return
     n = sum(r["n"] for r in rows)
     mean = {k: [sum(r["n"] / max(n, 1) * np.asarray(r[k]) for r in rows).tolist()] for k in ("w", "m", "v")}
     sums = {k: [sum(r[k] for r in rows)] for k in ("loss", "scored")}
-    yield pa.RecordBatch.from_pydict({**mean, "t": [max(r["t"] for r in rows)], "n": [n], **sums})
+    yield pa.RecordBatch.from_pydict({**mean, "t": [max(r["t"] for r in rows)], "n": [n], **sums, "block": [rows[0]["block"]]})
 
 
 def _training_frame(
