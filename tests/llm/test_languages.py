@@ -33,6 +33,18 @@ def test_mixtures_and_odd_rows(spark):
     assert out[6].lang_pred in SYLLABLES and languages.predict_languages(frame.where("false"), model).count() == 0
 
 
+def test_rare_labels_are_learned_too(spark):
+    """300 made-up languages, each with words of its own."""
+    rng = np.random.default_rng(3)
+    own = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(300)]
+    rows = [(i, f"l{i:03}", f"{word} {word[::-1]} " * 20) for i, word in enumerate(own)]
+    frame = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    found = languages.predict_languages(frame.withColumn("a`b", F.lit(1)), languages.fit_languages(frame))
+    assert found.columns[3] == "a`b" and found.where("lang != lang_pred").count() == 0
+    three = pa.array([" ".join(f"{w} {w[::-1]} " * 60 for w in own[:6])])
+    assert languages.identify(three, languages.fit_languages(frame))[2].tolist() == [6]
+
+
 def test_a_text_is_judged_alone(spark):
     """Neighbours in a batch don't change a result."""
     rng, model = np.random.default_rng(9), _model(spark)

@@ -21,7 +21,7 @@ def plain(url):
 def test_hosts_paths_and_rules(spark):
     urls = [
         None, "", "a.org/x/", "http://A.org/x/1?q#f", "https://b.a.org/x/y/z", "http://xa.org/x/", "http://org", "http://org/", "x://É.COM/de/?a://b/c",
-        "http://a.com?x=http://b.org/", "http://a.com#/de/", "://a.org/", "http:///x/", "http://u:p@a.org:80/x/", "http://a.com/de", "a\nb://c.org/\n/d?", "http://a://b/",
+        "http://a.com?x=http://b.org/", "http://a.com#/de/", "://a.org/", "http:///x/", "http://u:p@a.org:80/x/", "http://a.com/de", "a\nb://c.org/\n/d?", "http://a://b/", "http://a\0b.org/x/\0", "\0://a.org/x/",
     ]
     frame = spark.createDataFrame(list(enumerate(urls)), "i int, url string")
     host, path = uf.host_and_path(F.col("url"))

@@ -17,6 +17,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.batches import add_columns
 from zonecast.llm.textblocks import ALNUM, Block, blocks, slices, words
 
 WINDOW_WORDS = 10
@@ -145,7 +146,6 @@ def find_contamination(
     """
     added = "n_words bigint, n_hit bigint, items array<string>, spans array<struct<first: bigint, last: bigint>>"
     kept = documents.drop("n_words", "n_hit", "items", "spans")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     indexes = _share_items(benchmark, item, item_text, window)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,4 +173,4 @@ def find_contamination(
                 ]
                 yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, "n_words", "n_hit", "items", "spans"])
 
-    return kept.mapInArrow(search, f"{schema}, {added}")
+    return add_columns(kept, search, added)

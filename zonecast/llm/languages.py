@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.batches import add_columns
 from zonecast.llm.textblocks import blocks, slices, spans
 
 UNDETERMINED = "und"
@@ -49,16 +50,16 @@ def _grams(data: np.ndarray) -> np.ndarray:
 
 def fit_languages(
     documents: DataFrame, *, text: str = "text", language: str = "lang", key: str = "doc_id",
-    rows_per_language: int = 4000, max_languages: int = 200,
+    rows_per_language: int = 4000,
 ) -> LanguageModel:
     """Learn 4-gram frequencies from at most rows_per_language labelled texts a language.
 
     The sample is drawn by a hash of key, so it is the same on every run. Rows without text
-    or language are left out. Beyond max_languages, the rarest labels are not learned, which
-    bounds the model's size. No labelled rows give a model without languages.
+    or language are left out. Every label is learned; a language takes 256 KB of the model. No
+    labelled rows give a model without languages.
     """
     labelled = documents.where(F.col(text).isNotNull() & F.col(language).isNotNull())
-    sizes = labelled.groupBy(F.col(language).alias("name")).count().orderBy(F.desc("count"), "name").limit(max_languages).collect()
+    sizes = labelled.groupBy(F.col(language).alias("name")).count().collect()
     names = sorted(r["name"] for r in sizes)
     if not names:
         return LanguageModel([], np.zeros((1 << _BUCKET_BITS, 0), np.float32))
@@ -102,7 +103,7 @@ def _mixture(likelihood: np.ndarray, first: np.ndarray, allowed: np.ndarray, rou
 
 def identify(
     texts: pa.Array, model: LanguageModel, words_per_run: int = 8, rounds: int = 8,
-    most_languages: int = 4, penalty: float = 4.0,
+    penalty: float = 4.0,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index of each text's main language (-1: none), its proportion, and the number of languages."""
     best, score, kinds = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts), np.int64)
@@ -131,7 +132,10 @@ def identify(
         share, _ = _mixture(likelihood, first, np.ones((len(first), len(model.names))), rounds)
         rank = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
         value, chosen, count = np.full(len(first), -np.inf), np.zeros_like(share), np.ones(len(first), np.int64)
-        for size in range(1, min(most_languages, len(model.names)) + 1):
+        for size in range(1, len(model.names) + 1):
+            # No likelihood is above 1, so from here on the penalty alone outweighs any fit.
+            if not (value < -penalty * (size - 1) * np.log(1 + runs)).any():
+                break
             fitted, fit = _mixture(likelihood, first, (rank < size).astype(float), rounds if size > 1 else 0)
             fit = fit - penalty * (size - 1) * np.log(1 + runs)
             better = fit > value
@@ -153,7 +157,6 @@ def predict_languages(documents: DataFrame, model: LanguageModel, *, text: str =
     """
     added = ("lang_pred", "score", "n_languages")
     kept = documents.drop(*added)
-    schema = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in kept.schema)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +171,7 @@ def predict_languages(documents: DataFrame, model: LanguageModel, *, text: str =
             columns = [pa.array(names[best], pa.string()), pa.array(score, pa.float64()), pa.array(kinds, pa.int64())]
             yield pa.RecordBatch.from_arrays([*batch.columns, *columns], [*batch.schema.names, *added])
 
-    return kept.mapInArrow(label, f"{schema}, lang_pred string, score double, n_languages bigint")
+    return add_columns(kept, label, "lang_pred string, score double, n_languages bigint")
 
 
 def held_out(key: Column) -> Column:

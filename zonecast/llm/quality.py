@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.batches import add_columns
 from zonecast.llm.storage import stored
 from zonecast.llm.textblocks import NON_SPACE, Block, blocks, keyed, slices, span_hashes, spans, windows, words
 
@@ -28,7 +29,9 @@ MAX_REPEAT_PERCENT = 50
 #: so a source without any symbols doesn't reject the first text that has one.
 FEATURES = {"log_words": 1.0, "word_length": 0.25, "symbol_share": 0.07, "dup_line_share": 0.25, "repeat_share": 0.25}
 PRIOR_ROWS = 50
-CHUNK_ROWS = 5_000
+#: Share of a group's rows that the robust fit rests on, and the number of its steps.
+KEPT_SHARE = 0.75
+STEPS = 6
 #: Squared Mahalanobis distance above which a text is rejected: the 0.999 quantile of the
 #: chi-square distribution with a degree of freedom for each of the five features.
 MAX_DISTANCE = 20.515
@@ -80,19 +83,17 @@ def text_statistics(documents: DataFrame, *, text: str = "text", keep_text: bool
     found twice or more in the text. Lines and windows are compared by 64-bit hashes. Columns
     named like a statistic are replaced; all others stay.
     """
-    rest = [c for c in documents.columns if c not in STATISTICS and (keep_text or c != text)]
-    frame = documents.select(*[F.col(f"`{c}`") for c in dict.fromkeys([*rest, text])])
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in frame.schema if f.name in rest)
+    frame = documents.drop(*[s for s in STATISTICS if s != text])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             parts = [_block_statistics(b) for b in blocks(batch[text])]
             if parts:
+                rest = [c for c in batch.schema.names if keep_text or c != text]
                 columns = [pa.array(np.concatenate([p[s] for p in parts]), pa.int64()) for s in STATISTICS]
                 yield pa.RecordBatch.from_arrays([*[batch[c] for c in rest], *columns], [*rest, *STATISTICS])
 
-    added = ", ".join(f"{s} bigint" for s in STATISTICS)
-    return frame.mapInArrow(measure, f"{schema}, {added}" if rest else added)
+    return add_columns(frame, measure, ", ".join(f"{s} bigint" for s in STATISTICS), without=None if keep_text else text)
 
 
 def fails_limits(min_words: int = MIN_WORDS, max_repeat_percent: int = MAX_REPEAT_PERCENT) -> Column:
@@ -110,58 +111,26 @@ def _features() -> list[Column]:
     ]
 
 
-def tightest_half(rows: np.ndarray, share: float = 0.75, steps: int = 30) -> np.ndarray:
-    """Indices of the rows that the minimum-covariance-determinant fit keeps.
-
-    Starts from the rows nearest to the medians, then repeats: fit centre and covariance,
-    keep the share of rows nearest by Mahalanobis distance. No step can raise the
-    determinant, so it soon stands still.
-    """
-    scale = np.array(list(FEATURES.values()))
-    keep = max(1, int(np.ceil(share * len(rows))))
-    spread = np.median(np.abs(rows - np.median(rows, axis=0)), axis=0) + 0.1 * scale
-    distance = (((rows - np.median(rows, axis=0)) / spread) ** 2).sum(axis=1)
-    chosen = np.sort(np.argsort(distance, kind="stable")[:keep])
-    for _ in range(steps):
-        off = rows - rows[chosen].mean(axis=0)
-        covariance = off[chosen].T @ off[chosen] / keep + np.diag((0.01 * scale) ** 2)
-        distance = (off @ np.linalg.inv(covariance) * off).sum(axis=1)
-        nearest = np.sort(np.argsort(distance, kind="stable")[:keep])
-        if np.array_equal(nearest, chosen):
-            break
-        chosen = nearest
-    return chosen
+def _distance(centre: Column, inverse: Column) -> Column:
+    """Squared Mahalanobis distance of _x."""
+    k = len(FEATURES)
+    off = [F.col("_x")[i] - centre[i] for i in range(k)]
+    return sum((inverse[i * k + j] * off[i] * off[j] for i in range(k) for j in range(k)), F.lit(0.0))
 
 
-def _estimates(features: DataFrame, groups: list[str]) -> DataFrame:
-    """One row a group: its rows, centre, and the inverse of its covariance, row by row.
-
-    A large group is fitted in chunks of about CHUNK_ROWS rows, dealt by a hash of the rows,
-    whose kept rows are then pooled; so no task holds a whole source.
-    """
-    size = features.groupBy(*[F.col(g).alias(f"{g}_of") for g in groups]).agg(F.ceil(F.count("*") / CHUNK_ROWS).alias("_chunks"))
-    dealt = features.join(size, [F.col(g).eqNullSafe(F.col(f"{g}_of")) for g in groups]).select(
-        *groups, "_x", F.pmod(F.xxhash64("_x", "_salt"), F.col("_chunks")).alias("_chunk")
-    )
+def _with_groups(rows: DataFrame, table: DataFrame, groups: list[str]) -> DataFrame:
+    """Rows with the columns that the table has for their group; a null is a group of its own."""
+    named = table.select(*[F.col(g).alias(f"{g}_of") for g in groups], *[c for c in table.columns if c not in groups])
+    return rows.join(named, [F.col(g).eqNullSafe(F.col(f"{g}_of")) for g in groups], "left").drop(*[f"{g}_of" for g in groups])
 
-    def fit(table: pa.Table) -> pa.Table:
-        rows = np.stack(table["_x"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES)))
-        kept = rows[tightest_half(rows)]
-        out = {g: table[g].slice(0, 1) for g in groups}
-        out |= {"n": [len(kept)], "total": [kept.sum(axis=0)], "products": [(kept.T @ kept).ravel()]}
-        return pa.table(out)
 
-    kinds = ", ".join(f"`{g}` {dict(features.dtypes)[g]}" for g in groups)
-    chunks = dealt.groupBy(*groups, "_chunk").applyInArrow(fit, f"{kinds}, n bigint, total array<double>, products array<double>")
+def _ellipsoids(sums: DataFrame, groups: list[str], last: bool) -> DataFrame:
+    """Centre and inverse covariance of each group from its sums; the last ones lean on the usual spread."""
     k = len(FEATURES)
-    pooled = chunks.groupBy(*groups).agg(
-        F.sum("n").alias("n"),
-        F.array(*[F.sum(F.col("total")[i]) for i in range(k)]).alias("total"),
-        F.array(*[F.sum(F.col("products")[i]) for i in range(k * k)]).alias("products"),
-    )
+    kinds = ", ".join(f"`{g}` {dict(sums.dtypes)[g]}" for g in groups)
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        prior = np.diag(np.array(list(FEATURES.values())) ** 2)
+        usual = np.diag(np.array(list(FEATURES.values())) ** 2)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -169,13 +138,46 @@ def _estimates(features: DataFrame, groups: list[str]) -> DataFrame:
             centre = batch["total"].flatten().to_numpy().reshape(-1, k) / n
             products = batch["products"].flatten().to_numpy().reshape(-1, k, k) / n[:, :, None]
             covariance = products - centre[:, :, None] * centre[:, None, :]
-            weight = (n / (n + PRIOR_ROWS))[:, :, None]
-            # The tightest three quarters understate the spread of a normal source by about a half.
-            mixed = weight * 2 * covariance + (1 - weight) * prior + 0.15 * prior
-            columns = [pa.array(list(centre)), pa.array(list(np.linalg.inv(mixed).reshape(-1, k * k)))]
+            if last:
+                weight = (n / (n + PRIOR_ROWS))[:, :, None]
+                # The tightest three quarters understate the spread of a normal source by about a half.
+                covariance = weight * 2 * covariance + (1 - weight) * usual + 0.15 * usual
+            else:
+                covariance = covariance + 1e-4 * usual
+            columns = [pa.array(list(centre)), pa.array(list(np.linalg.inv(covariance).reshape(-1, k * k)))]
             yield pa.RecordBatch.from_arrays([*[batch[g] for g in groups], *columns], [*groups, "_centre", "_inverse"])
 
-    return pooled.mapInArrow(invert, f"{kinds}, _centre array<double>, _inverse array<double>")
+    return sums.mapInArrow(invert, f"{kinds}, _centre array<double>, _inverse array<double>")
+
+
+def _estimates(features: DataFrame, groups: list[str]) -> DataFrame:
+    """The minimum-covariance-determinant fit of each group: its centre and inverse covariance.
+
+    Starts from the rows nearest to the medians, then repeats: fit centre and covariance, keep the
+    share of rows nearest by Mahalanobis distance. No step can raise the determinant. Each step
+    adds up all rows of all groups where they are, so a group of any size is treated alike.
+    """
+    k, scale = len(FEATURES), list(FEATURES.values())
+    rows = stored(features, "quality-features")
+    x = [F.col("_x")[i] for i in range(k)]
+
+    def middle(values: list[Column]) -> Column:
+        return F.array(*[F.percentile_approx(v, 0.5, 10_000) for v in values])
+
+    medians = stored(rows.groupBy(*groups).agg(middle(x).alias("_median")), "quality-medians")
+    off = [F.abs(x[i] - F.col("_median")[i]) for i in range(k)]
+    spreads = stored(_with_groups(rows, medians, groups).groupBy(*groups).agg(F.first("_median").alias("_median"), middle(off).alias("_spread")), "quality-spreads")
+    table, distance = spreads, sum(((off[i] / (F.col("_spread")[i] + 0.1 * scale[i])) ** 2 for i in range(k)), F.lit(0.0))
+    for step in range(STEPS):
+        near = _with_groups(rows, table, groups).select(*groups, "_x", distance.alias("_distance"))
+        limits = stored(near.groupBy(*groups).agg(F.percentile_approx("_distance", KEPT_SHARE, 10_000).alias("_limit")), "quality-limits")
+        kept = _with_groups(near, limits, groups).where("_distance <= _limit")
+        sums = kept.groupBy(*groups).agg(
+            F.count("*").alias("n"), F.array(*[F.sum(v) for v in x]).alias("total"), F.array(*[F.sum(a * b) for a in x for b in x]).alias("products")
+        )
+        table = stored(_ellipsoids(sums, groups, last=step == STEPS - 1), "quality-estimates")
+        distance = _distance(F.col("_centre"), F.col("_inverse"))
+    return table
 
 
 def judge_quality(
@@ -183,7 +185,6 @@ def judge_quality(
     *,
     fit_on: DataFrame | None = None,
     groups: tuple[str, ...] = ("lang", "source"),
-    key: str = "doc_id",
     max_distance: float = MAX_DISTANCE,
 ) -> DataFrame:
     """Add base_failed (the fixed limits), distance and kept to a frame of text statistics.
@@ -196,15 +197,10 @@ def judge_quality(
     names = [f"_group{i}" for i in range(len(groups))]
     added = {"base_failed": fails_limits(), "_x": F.array(*_features()), **{n: F.col(f"`{g}`") for n, g in zip(names, groups, strict=True)}}
     frame, rows = (x.drop("base_failed", "distance", "kept").withColumns(added) for x in (statistics, statistics if fit_on is None else fit_on))
-    # Stored, the estimates have a known size, and few of them are joined without moving the texts.
-    fitted = stored(_estimates(rows.where(~F.col("base_failed")).select(*names, "_x", F.col(key).alias("_salt")), names), "quality-estimates")
-    fitted = fitted.select(*[F.col(n).alias(f"{n}_fit") for n in names], "_centre", "_inverse")
-    joined = frame.join(fitted, [F.col(n).eqNullSafe(F.col(f"{n}_fit")) for n in names], "left")
-    k = len(FEATURES)
-    off = [F.col("_x")[i] - F.col("_centre")[i] for i in range(k)]
-    distance = sum((F.col("_inverse")[i * k + j] * off[i] * off[j] for i in range(k) for j in range(k)), F.lit(0.0))
+    fitted = _estimates(rows.where(~F.col("base_failed")).select(*names, "_x"), names)
+    joined = _with_groups(frame, fitted, names)
     return (
-        joined.withColumn("distance", F.when(~F.col("base_failed"), distance))
+        joined.withColumn("distance", F.when(~F.col("base_failed"), _distance(F.col("_centre"), F.col("_inverse"))))
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= max_distance, F.lit(True)))
-        .drop("_x", "_centre", "_inverse", *names, *[f"{n}_fit" for n in names])
+        .drop("_x", "_centre", "_inverse", *names)
     )

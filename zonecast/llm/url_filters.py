@@ -18,6 +18,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonecast.llm.batches import add_columns
 from zonecast.llm.storage import stored
 from zonecast.llm.textblocks import mix
 
@@ -38,7 +39,7 @@ class PathRule:
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """The host (A-Z lower-cased) and path of a url; both empty for a null or a url without ://."""
-    after = F.when(url.contains("://"), F.substring_index(F.regexp_replace(url, r"^(?s).*?://", "\0"), "\0", -1)).otherwise("")
+    after = F.regexp_extract(url, r"(?s)://(.*)", 1)
     host = F.regexp_extract(after, r"^[^/?#]*", 0)
     path = F.regexp_extract(after, r"^[^/?#]*([^?#]*)", 1)
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -138,8 +139,6 @@ def fit_listed_keys(universe: DataFrame, listed: DataFrame, key: str) -> ListedK
 def mark_listed(rows: DataFrame, keys: ListedKeys, key: str, name: str = "listed") -> DataFrame:
     """Add whether each row's key is listed; keys from outside the universe may be wrong."""
     kept = rows.drop(name)
-    names = kept.columns
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
     shards, pieces = keys.shards, keys.pieces
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,6 +150,6 @@ def mark_listed(rows: DataFrame, keys: ListedKeys, key: str, name: str = "listed
                 for s in np.intersect1d(shard, list(piece.value)).tolist():
                     own = np.flatnonzero(shard == s)
                     listed[own] = in_cascade(piece.value[s], hashes[own])
-            yield pa.RecordBatch.from_arrays([*[batch[c] for c in names], pa.array(listed)], [*names, name])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(listed)], [*batch.schema.names, name])
 
-    return kept.select("*", *_hashes(F.col(key))).mapInArrow(look_up, f"{schema}, `{name}` boolean")
+    return add_columns(kept.select("*", *_hashes(F.col(key))), look_up, f"`{name}` boolean").drop("_one", "_two")

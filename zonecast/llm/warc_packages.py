@@ -112,7 +112,7 @@ def warc_record(key: int, url: str | None, payload: bytes, refers_to: int | None
     lines = [
         "WARC/1.1",
         f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-        f"WARC-Record-ID: <urn:page:{key}>",
+        f"WARC-Record-ID: <urn:page:{'' if key is None else key}>",
         f"WARC-Target-URI: {_header_value(url or f'urn:page:{key}')}",
         f"WARC-Date: {date}",
         f"WARC-Payload-Digest: sha1:{payload_digest(payload)}",
@@ -141,7 +141,7 @@ def parse_record(record: bytes) -> dict[str, object]:
     if not revisit and payload_digest(payload) != digest:
         raise ValueError(f"the payload of {fields['warc-record-id']} doesn't have its digest")
     return {
-        "key": int(fields["warc-record-id"][len("<urn:page:") : -1]),
+        "key": int(fields["warc-record-id"][len("<urn:page:") : -1]) if fields["warc-record-id"] != "<urn:page:>" else None,
         "url": fields["warc-target-uri"],
         "record_type": fields["warc-type"],
         "refers_to": int(fields["warc-refers-to"][len("<urn:page:") : -1]) if revisit else None,
