@@ -6,6 +6,7 @@ characters only, so words can be found on the bytes without decoding them.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -53,12 +54,19 @@ _BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 _LOWER_VALUES = _BYTE_VALUES[np.where(UPPER, _BYTES + 32, _BYTES)]
 
 
+def release_memory() -> None:
+    """Give back what a task no longer needs; its process goes on to others."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
     """The same rows in small batches, so that what a task makes of them at once stays small."""
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 @dataclass

@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from zonecast.llm.textblocks import release_memory
+
 #: White space on both sides of a space, or before a last one.
 _BLANK = r"[\x09-\x0D\x1C-\x20\x{85}\p{Z}]"
 BLANKS = f"{_BLANK} (?:{_BLANK}|$)"
@@ -103,11 +105,12 @@ class WordTokenizer:
         if len(self.known) > _CACHE_WORDS:
             self.forget_rare_words(_CACHE_WORDS)
 
-    def forget_rare_words(self, kept: int = 200_000) -> None:
+    def forget_rare_words(self, kept: int = 100_000) -> None:
         """Keep only the words met first, which are mostly the frequent ones.
 
         To be called at the end of a task: its process goes on to others that need the memory."""
         self.known = dict(islice(self.known.items(), kept))
+        release_memory()
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
