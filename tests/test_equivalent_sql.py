@@ -8,7 +8,9 @@ import duckdb
 import pytest
 
 from conftest import data_dir
-from zonecast.plans import batch, equivalent_sql, landings, streams
+from zonecast.config import ModelSettings
+from zonecast.plans import batch, equivalent_sql, landings, lifecycle, streams
+from zonecast.streaming import hourly
 
 JOBS = {
     "conform_schema": batch.conform_schema,
@@ -33,6 +35,8 @@ JOBS = {
     "baseline_lift": batch.baseline_lift,
     "demand_by_day_of_week": batch.demand_by_day_of_week,
     "top_zones_by_pickups": batch.top_zones_by_pickups,
+    "rejected_trips": batch.rejected_trips,
+    "zone_taxi_balance": batch.zone_taxi_balance,
     "earliest_trips_for_stream": batch.earliest_trips_for_stream,
     "incremental_trip_load": landings.incremental_trip_load,
     "stream_late_rows": streams.stream_late_rows,
@@ -43,6 +47,8 @@ JOBS = {
 
 
 def _norm(v):
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else round(v, 6)
     if isinstance(v, dt.datetime):
@@ -53,10 +59,36 @@ def _norm(v):
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_its_sql(spark, name):
     folder = f"{data_dir()}/sf0.001"
-    got = Counter(tuple(_norm(v) for v in r) for r in JOBS[name](spark, folder).collect())
+    assert _rows(JOBS[name](spark, folder).collect()) == _stated(folder, equivalent_sql.QUERIES[name])
+
+
+def _rows(rows):
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def _stated(folder, sql):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in ("trip_records", "pickup_arrivals"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    exp = Counter(tuple(_norm(v) for v in r) for r in con.execute(equivalent_sql.QUERIES[name]).fetchall())
-    assert got == exp
+    return _rows(con.execute(sql).fetchall())
+
+
+def test_streamed_counts_against_the_panel(spark):
+    folder = f"{data_dir()}/sf0.001"
+    arrivals = streams.read_arrivals(spark, folder)
+    output = hourly.expected_stream_output(arrivals)
+    got = hourly.compare_with_panel(output, batch.hourly_zone_panel(spark, folder), hourly.final_watermark_us(arrivals))
+    assert _rows(got.collect()) == _stated(folder, equivalent_sql.STREAM_AND_BATCH_SQL)
+    assert got.agg({"stream_pickups": "sum"}).first()[0] == output.agg({"pickup_count": "sum"}).first()[0]
+    assert hourly.compare_with_panel(output, batch.hourly_zone_panel(spark, folder), None).count() == 0
+
+
+def test_every_clock_hour_is_scored(spark):
+    folder = f"{data_dir()}/sf0.001"
+    small = ModelSettings(forest_trees=2, tree_depth=3, tree_leaf_candidates=(10,))
+    year = (dt.datetime(2025, 1, 1), dt.datetime(2026, 1, 1))
+    got = lifecycle.score_clock_hours(batch.hourly_zone_panel(spark, folder), *year, settings=small).collect()
+    naive = [r for r in got if r["model"] != "random_forest"]
+    assert _rows(naive) == _stated(folder, equivalent_sql.CLOCK_HOUR_BASELINES_SQL)
+    assert len(got) == 6 and len({r["n_scored"] for r in got}) == 1 and all(r["rmse"] > 0 for r in got)

@@ -1,9 +1,11 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from helpers import BASE, trip, trips_df
-from zonecast.operators import quality
+from zonecast.config import TRIP_SCHEMA
+from zonecast.operators import quality, reports
 
 
 def test_fare_rule_keeps_only_positive(spark):
@@ -96,3 +98,32 @@ def test_funnel_matches_chain(spark):
     assert [r["rows_left"] for r in f] == [7, 6, 5, 4, 3, 2, 1]
     assert [r["rows_removed"] for r in f] == [0, 1, 1, 1, 1, 1, 1]
     assert f[-1]["rows_left"] == quality.clean_trips(df, 100.0).count()
+
+
+def test_rejected_trips_name_every_failed_rule(spark):
+    late = BASE.replace(year=2035)
+    rows = [
+        ("b", trip()), ("b", trip(fare_amount=-1.0)), ("a", trip(fare_amount=-1.0)), ("b", trip(tpep_dropoff_datetime=None)),
+        ("b", trip(tpep_pickup_datetime=None, passenger_count=None)), ("b", trip(trip_distance=float("nan"))), ("b", trip(trip_distance=None)),
+        ("b", trip(tpep_pickup_datetime=late, tpep_dropoff_datetime=late)),
+    ]
+    raw = spark.createDataFrame([(*t, f) for f, t in rows], T.StructType([*TRIP_SCHEMA.fields, T.StructField("file", T.StringType())]))
+    found = quality.rejected_trips(raw, 100.0, "file").collect()
+    fare, cap, order, year, minutes = [s.step for s in quality.FUNNEL_STEPS[2:]]
+    assert sorted((r["failed_rules"], r["first_file"]) for r in found) == sorted([
+        ([fare], "a"), ([order, minutes], "b"), ([order, year, minutes], "b"), ([cap], "b"), ([fare, cap], "b"), ([order, year, minutes], "b"),
+    ])
+    assert [r["passenger_count"] for r in found if r["tpep_pickup_datetime"] is None] == [None]
+    assert quality.rejected_trips(raw.limit(0), None, "file").count() == 0
+
+
+def test_taxi_balance_follows_trips_over_midnight(spark):
+    night = BASE.replace(hour=23, minute=50)
+    rows = [
+        trip(PULocationID=1, DOLocationID=2, tpep_pickup_datetime=night, tpep_dropoff_datetime=night + dt.timedelta(minutes=20)),
+        trip(PULocationID=None, DOLocationID=None), trip(PULocationID=2, DOLocationID=1), trip(PULocationID=2, DOLocationID=1),
+    ]
+    found = {(r[0], r[1].day, r[1].hour): tuple(r)[2:] for r in reports.taxi_balance(quality.clean_distinct_trips(trips_df(spark, rows), 100.0)).collect()}
+    assert found == {
+        (1, 4, 10): (0, 2, 2, 2), (1, 4, 23): (1, 0, -1, 1), (2, 4, 10): (2, 0, -2, -2), (2, 5, 0): (0, 1, 1, 1), (None, 4, 10): (1, 1, 0, 0),
+    }

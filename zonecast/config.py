@@ -56,6 +56,7 @@ class TripColumns:
     pickup: str = "tpep_pickup_datetime"
     dropoff: str = "tpep_dropoff_datetime"
     zone: str = "PULocationID"
+    dropoff_zone: str = "DOLocationID"
     fare: str = "fare_amount"
     distance: str = "trip_distance"
     passengers: str = "passenger_count"

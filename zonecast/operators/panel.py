@@ -80,6 +80,16 @@ def clock_gaps(panel: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
     return out.withColumn("gap_share", F.col("gap_rows") / F.col("feature_rows"))
 
 
+def with_quiet_hours(counts: DataFrame, start: dt.datetime, end: dt.datetime, spec: FeatureSpec = SPEC) -> DataFrame:
+    """The pickup counts of every zone for every clock hour from ``start`` to before ``end``, 0 where no
+    trip starts.  Lags over these rows are lags by the clock.  A NULL zone is one zone."""
+    hours = F.sequence(F.lit(start).cast("timestamp"), F.lit(end - dt.timedelta(hours=1)).cast("timestamp"), F.expr("INTERVAL 1 HOUR"))
+    hour = F.col(spec.hour_col)
+    seen = counts.where((hour >= F.lit(start).cast("timestamp")) & (hour < F.lit(end).cast("timestamp"))).select(spec.zone, hour, spec.target)
+    quiet = seen.select(spec.zone).distinct().select(spec.zone, F.explode(hours).alias(spec.hour_col), F.lit(0).cast("long").alias(spec.target))
+    return seen.unionByName(quiet).groupBy(spec.zone, spec.hour_col).agg(F.sum(spec.target).alias(spec.target))
+
+
 def latest_rows(panel: DataFrame, spec: FeatureSpec = SPEC) -> DataFrame:
     """Each zone's newest panel rows, as many as the longest lag needs, with their count.
 

@@ -173,9 +173,10 @@ FUNNEL_STEPS = [
 ]
 
 
-def funnel_metrics(cap: float, rules: CleaningRules = RULES, c: TripColumns = C) -> list[Column]:
-    """Counts over distinct rows: all of them (s2), then the survivors of each successive
-    rule (s3..s7)."""
+def rule_tests(cap: float | None, rules: CleaningRules = RULES, c: TripColumns = C) -> dict[str, Column]:
+    """Whether a trip passes each cleaning rule, by the rule's name in the funnel.
+
+    A rule that needs a missing value isn't passed; nothing passes a distance cap of NULL."""
     fare_ok = (F.col(c.fare) > 0) & (F.col(c.distance) > 0)
     cap_ok = F.col(c.distance) <= F.lit(cap).cast("double")
     order_ok = F.col(c.dropoff) > F.col(c.pickup)
@@ -184,11 +185,30 @@ def funnel_metrics(cap: float, rules: CleaningRules = RULES, c: TripColumns = C)
     year_ok = (F.col(c.pickup) >= lo) & (F.col(c.pickup) < hi)
     minutes = (epoch_seconds(F.col(c.dropoff)) - epoch_seconds(F.col(c.pickup))).cast("double") / 60.0
     dur_ok = minutes.between(rules.min_duration_min, rules.max_duration_min)
-    chain = [fare_ok, cap_ok, order_ok, year_ok, dur_ok]
+    names = [s.step for s in FUNNEL_STEPS[2:]]
+    return {n: F.coalesce(ok, F.lit(False)) for n, ok in zip(names, [fare_ok, cap_ok, order_ok, year_ok, dur_ok])}
+
+
+def rejected_trips(
+    raw: DataFrame, cap: float | None, file_col: str, rules: CleaningRules = RULES, c: TripColumns = C
+) -> DataFrame:
+    """Each distinct trip that cleaning discards, once: its columns as they came, every rule that it
+    fails (``failed_rules``) and the first file that holds it (``first_file``).
+
+    Valid trips are left out before repeats are brought together, so only faulty rows are shuffled."""
+    trip = [F.col(n) for n in raw.columns if n != file_col]
+    failed = F.array_compact(F.array(*[F.when(~ok, F.lit(name)) for name, ok in rule_tests(cap, rules, c).items()]))
+    faulty = raw.where(F.size(failed) > 0).groupBy(*trip).agg(F.min(file_col).alias("first_file"))
+    return faulty.select(*trip, failed.alias("failed_rules"), "first_file")
+
+
+def funnel_metrics(cap: float, rules: CleaningRules = RULES, c: TripColumns = C) -> list[Column]:
+    """Counts over distinct rows: all of them (s2), then the survivors of each successive
+    rule (s3..s7)."""
     conds = []
     acc = F.lit(True)
-    for p in chain:
-        acc = acc & F.coalesce(p, F.lit(False))
+    for p in rule_tests(cap, rules, c).values():
+        acc = acc & p
         conds.append(acc)
     return [F.count(F.lit(1)).alias("s2"), *[F.count_if(cond).alias(f"s{i + 3}") for i, cond in enumerate(conds)]]
 
@@ -263,5 +283,6 @@ __all__ = [
     "keep_positive_fare_distance",
     "keep_years",
     "quality_audit",
+    "rejected_trips",
     "stage_counts",
 ]

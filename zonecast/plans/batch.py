@@ -18,8 +18,9 @@ from operator import and_
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from zonecast.config import SPLITS, CleaningRules, FeatureSpec, SplitSpec, TripColumns
+from zonecast.config import SPLITS, TRIP_SCHEMA, CleaningRules, FeatureSpec, SplitSpec, TripColumns
 from zonecast.operators import evaluation, panel, quality, reports, splits
 from zonecast.session import use_wall_clock, work_root
 from zonecast.sources import tables
@@ -238,6 +239,26 @@ def cleaning_funnel_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return quality.funnel_by_zone(run.raw(), run.cap()[0], run.rules, run.cols)
 
 
+def rejected_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored table of trips that cleaning discards, with the rules each fails and its first file."""
+    run = batch_run(spark, folder)
+
+    def make() -> str:
+        landed = read_trip_table(spark, table_path(folder, TRIPS_TABLE))
+        trips = conform_trips(landed, T.StructType([*TRIP_SCHEMA.fields, T.StructField("source_file", T.StringType())]))
+        path = f"{run.root}/rejected_trips"
+        quality.rejected_trips(trips, run.cap()[0], "source_file", run.rules, run.cols).write.mode("overwrite").parquet(path)
+        return path
+
+    return spark.read.parquet(run._once("rejected_trips", make))
+
+
+def zone_taxi_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Taxis that become free against trips that start, per zone and hour."""
+    run = batch_run(spark, folder)
+    return reports.taxi_balance(run.clean_stored(), run.cols)
+
+
 def zone_clock_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """How often a zone's previous observed hour isn't the previous clock hour."""
     run = batch_run(spark, folder)

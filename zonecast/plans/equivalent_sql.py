@@ -390,7 +390,75 @@ SELECT source_file, input_rows, coalesce(n, 0) AS new_trips, input_rows - coales
 FROM files LEFT JOIN new USING (source_file)
 """
 
+# Discarded trips with every rule that each fails; a comparison with NULL isn't passed.
+REJECTED_TRIPS_SQL = _with(RAW_TRIPS_CTE, DISTANCE_CAP_CTE) + """
+, first AS (
+  SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, RatecodeID, store_and_fwd_flag,
+         PULocationID, DOLocationID, payment_type, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+         total_amount, congestion_surcharge, min(source_file) AS first_file
+  FROM trip_records GROUP BY ALL
+), judged AS (
+  SELECT * EXCLUDE (first_file, distance_cap, n), list_filter([
+           CASE WHEN (fare_amount > 0 AND trip_distance > 0) IS NOT TRUE THEN 'positive_fare_distance' END,
+           CASE WHEN (trip_distance <= distance_cap) IS NOT TRUE THEN 'distance_cap' END,
+           CASE WHEN (tpep_dropoff_datetime > tpep_pickup_datetime) IS NOT TRUE THEN 'dropoff_after_pickup' END,
+           CASE WHEN (year(tpep_pickup_datetime) BETWEEN 2009 AND 2030) IS NOT TRUE THEN 'year_2009_2030' END,
+           CASE WHEN ((floor(epoch(tpep_dropoff_datetime)) - floor(epoch(tpep_pickup_datetime))) / 60.0 BETWEEN 1 AND 180) IS NOT TRUE
+                THEN 'duration_1_180' END], lambda rule: rule IS NOT NULL) AS failed_rules, first_file
+  FROM first, cap
+)
+SELECT * FROM judged WHERE len(failed_rules) > 0"""
+
+TAXI_BALANCE_SQL = _TRIPS + """
+, started AS (
+  SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS hour_start, count(*) AS n FROM clean GROUP BY ALL
+), ended AS (
+  SELECT DOLocationID AS zone, date_trunc('hour', tpep_dropoff_datetime) AS hour_start, count(*) AS n FROM clean GROUP BY ALL
+), hours AS (
+  SELECT coalesce(s.zone, e.zone) AS LocationID, coalesce(s.hour_start, e.hour_start) AS hour_start,
+         coalesce(s.n, 0) AS pickups, coalesce(e.n, 0) AS dropoffs
+  FROM started s FULL JOIN ended e ON coalesce(s.zone, -1) = coalesce(e.zone, -1) AND s.hour_start = e.hour_start
+)
+SELECT *, dropoffs - pickups AS net,
+       CAST(sum(dropoffs - pickups) OVER (PARTITION BY LocationID, CAST(hour_start AS DATE) ORDER BY hour_start) AS BIGINT) AS net_today
+FROM hours"""
+
+STREAM_AND_BATCH_SQL = _with(RAW_TRIPS_CTE, DISTANCE_CAP_CTE, CLEAN_TRIPS_CTE, FEATURES_CTE, ARRIVALS_CTE) + """
+, streamed AS (SELECT PULocationID, ws AS pickup_hour, count(*) AS n FROM judged WHERE NOT late GROUP BY ALL),
+both_sides AS (
+  SELECT PULocationID, pickup_hour, n AS stream_pickups, 0 AS batch_pickups FROM streamed
+  UNION ALL SELECT PULocationID, pickup_hour, 0, pickup_count FROM panel
+)
+SELECT PULocationID, pickup_hour, CAST(sum(stream_pickups) AS BIGINT) AS stream_pickups, CAST(sum(batch_pickups) AS BIGINT) AS batch_pickups,
+       CAST(sum(stream_pickups) - sum(batch_pickups) AS BIGINT) AS difference
+FROM both_sides, final_wm WHERE pickup_hour + INTERVAL 1 HOUR <= w GROUP BY PULocationID, pickup_hour"""
+
+# The two naive forecasts over every clock hour of 2025.
+CLOCK_HOUR_BASELINES_SQL = _TRIPS + """
+, seen AS (
+  SELECT PULocationID AS zone, date_trunc('hour', tpep_pickup_datetime) AS h, count(*) AS n
+  FROM clean WHERE year(tpep_pickup_datetime) = 2025 GROUP BY ALL
+), hours AS (
+  SELECT zone, unnest(range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 HOUR)) AS h FROM (SELECT DISTINCT zone FROM seen)
+), counts AS (
+  SELECT hours.zone, hours.h, coalesce(n, 0) AS y
+  FROM hours LEFT JOIN seen ON coalesce(hours.zone, -1) = coalesce(seen.zone, -1) AND hours.h = seen.h
+), lagged AS (
+  SELECT *, lag(y, 1) OVER w AS persistence_lag1h, lag(y, 168) OVER w AS same_hour_last_week
+  FROM counts WINDOW w AS (PARTITION BY zone ORDER BY h)
+), kept AS (SELECT * FROM lagged WHERE same_hour_last_week IS NOT NULL),
+cuts AS (SELECT quantile_disc(h, 0.70) AS cut_1, quantile_disc(h, 0.85) AS cut_2 FROM kept),
+long AS (
+  SELECT CASE WHEN h < cut_2 THEN 'validation' ELSE 'test' END AS split, y, model, p
+  FROM (FROM kept, cuts SELECT * WHERE h >= cut_1) UNPIVOT (p FOR model IN (persistence_lag1h, same_hour_last_week))
+)
+SELECT model, split, count(*) AS n_scored, sqrt(avg((p - y) ** 2)) AS rmse, avg(abs(p - y)) AS mae, 1 - avg((p - y) ** 2) / var_pop(y) AS r2
+FROM long GROUP BY model, split"""
+
 QUERIES: dict[str, str] = {
+    "rejected_trips": REJECTED_TRIPS_SQL,
+    "zone_taxi_balance": TAXI_BALANCE_SQL,
+    "stream_batch_reconciliation": STREAM_AND_BATCH_SQL,
     "incremental_trip_load": INCREMENTAL_LOAD_SQL,
     "landing_scan": LANDED_TRIPS_SQL,
     "conform_schema": CONFORMED_TRIPS_SQL,

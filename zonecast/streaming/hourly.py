@@ -162,6 +162,20 @@ def ordered_preview(output: DataFrame, n: int = 20, spec: StreamSpec = SPEC) ->
     )
 
 
+def compare_with_panel(output: DataFrame, panel: DataFrame, watermark_us: int | None, spec: StreamSpec = SPEC) -> DataFrame:
+    """Streamed against batch pickups per zone and hour, for hours that end by the final watermark.
+
+    Hours that the stream hasn't closed yet take no part, so that they don't pass for missing trips.
+    A NULL zone is one zone on both sides."""
+    none = F.lit(0).cast("long")
+    streamed = output.select(spec.zone, F.col("window_start").alias("pickup_hour"), F.col("pickup_count").alias("stream_pickups"), none.alias("batch_pickups"))
+    batch = panel.select(spec.zone, "pickup_hour", none.alias("stream_pickups"), F.col("pickup_count").alias("batch_pickups"))
+    over = F.unix_micros("pickup_hour") + F.lit(spec.window_us) <= F.lit(watermark_us).cast("long")
+    both = streamed.unionByName(batch).where(over).groupBy(spec.zone, "pickup_hour")
+    sums = both.agg(*[F.sum(c).alias(c) for c in ("stream_pickups", "batch_pickups")])
+    return sums.withColumn("difference", F.col("stream_pickups") - F.col("batch_pickups"))
+
+
 # -- the watermark rules over a landing history -----------------------------------
 
 
