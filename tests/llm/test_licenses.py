@@ -47,6 +47,28 @@ def test_overlapping_detections(spark):
     assert out == notices
 
 
+def test_notices_as_projects_write_them(spark):
+    notices = {
+        "Released under BSD-3-Clause.": ["bsd-3-clause"],
+        "the 2-clause BSD license": ["bsd-2-clause"],
+        "Code: Apache-2.0": ["apache-2.0"],
+        "MIT/X11 license": ["mit"],
+        "CC0 1.0 Universal": ["cc0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "Attribution-ShareAlike 4.0 International": ["cc-by-sa-4.0"],
+        "http://www.apache.org/licenses/LICENSE-2.0": ["apache-2.0"],
+        "see https://opensource.org/licenses/MIT.": ["mit"],
+        "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version": ["gpl-3"],
+        "the GNU Lesser General Public License as published by the Free Software Foundation; version 2.1": ["lgpl-2.1"],
+        "released into the public domain": ["public-domain"],
+        "released into the public domain of debate": [],
+        "Apache 2.0.52 server": [],
+        "She studied at MIT, with attribution 4.0": [],
+    }
+    frame = spark.createDataFrame([(t,) for t in notices], "text string").selectExpr("text", "text as notice")
+    assert {r.notice: [d.label for d in r.detections] for r in licenses.scan_licenses(frame).collect()} == notices
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
 files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
 merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished

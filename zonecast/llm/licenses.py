@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
 #: Every signature has one of these in it.
-STEMS = ("licen", "copyright", " reserved ", " spdx ", "creativecommons", " public domain ", " cc ", " gpl", "lgpl", "agpl", "without restriction", "redistribution and use")
+STEMS = ("licen", "copyright", " reserved ", " spdx ", "creativecommons", " public domain ", " cc ", " gpl", "lgpl", "agpl", "without restriction", "redistribution and use",
+         " bsd ", " mit ", " apache ", " cc0 ", " attribution ", "unencumbered", "mozilla org", "held liable")
 
 TAG, VERSIONED, NAMED = 3, 2, 1
 
@@ -75,13 +76,70 @@ SENTENCES = (
     ("mit", "without restriction", VERSIONED, "deal in the software without restriction including without limitation the rights to use copy modify"),
     ("bsd", "redistribution and use", VERSIONED, "redistribution and use in source and binary forms(?: with or without modification)? (?:are|is) permitted"),
     ("isc", "permission to use copy modify", VERSIONED, "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice"),
-    ("public-domain", "public domain", NAMED, "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+    ("public-domain", "public domain", NAMED, "(?:released|placed|dedicated|is) (?:in|into|to) the public domain(?! of )"),
     ("cc0", " cc0 ", NAMED, "cc0.{0,20}? public domain"),
     ("reserved", "rights reserved", NAMED, "(?:copyright (?:c )?[0-9]{4} .{0,80}? )?all rights reserved"),
     ("reserved", "without permission", NAMED, "copyright.{0,80}? may not be (?:copied|reproduced|distributed) without permission"),
     ("other", "licensed under", NAMED, "licen[sc]ed under the terms"),
 )
 
+#: What follows a license's name where a file states which version it is under.
+PUBLISHED = "as published by the free software foundation(?: either)? version"
+LATER = "(?: of the licen[sc]e)?(?: or at your option any later version)?"
+
+#: Short names, notices and addresses as projects write them: label, keyword, priority and pattern.
+NOTICES = (
+    # Short names without the word license, and usual variants.
+    ("apache-2.0", " apache ", VERSIONED, "apache 2 0(?! [0-9])(?: licen[sc]ed?)?"),
+    ("bsd-2-clause", " bsd ", VERSIONED, "bsd (?:2|two) clause(?: licen[sc]e)?"),
+    ("bsd-3-clause", " bsd ", VERSIONED, "bsd (?:3|three) clause(?: licen[sc]e)?"),
+    ("bsd-4-clause", " bsd ", VERSIONED, "bsd (?:4|four) clause(?: licen[sc]e)?"),
+    ("bsd-2-clause", " bsd ", VERSIONED, "(?:(?:2|two) clause|simplified) bsd(?: licen[sc]e)?"),
+    ("bsd-3-clause", " bsd ", VERSIONED, "(?:(?:3|three) clause|modified|revised) bsd(?: licen[sc]e)?"),
+    ("bsd-4-clause", " bsd ", VERSIONED, "(?:4|four) clause bsd(?: licen[sc]e)?"),
+    ("bsd-2-clause", " spdx ", TAG, "spdx license identifier bsd 2 clause"),
+    ("bsd-3-clause", " spdx ", TAG, "spdx license identifier bsd 3 clause"),
+    ("mit", " mit ", NAMED, "mit (?:x11|expat) licen[sc]e"),
+    ("mit", " mit ", NAMED, "mit licen[sc]ed"),
+    ("mit", " mit ", NAMED, "licen[sc]ed under (?:the )?mit"),
+    ("mit", " expat ", NAMED, "expat licen[sc]e"),
+    ("cc0-1.0", " cc0 ", VERSIONED, "cc0 1 0(?: universal)?"),
+    ("cc0-1.0", " spdx ", TAG, "spdx license identifier cc0 1 0"),
+    ("unlicense", "unlicense", NAMED, "(?:the )?unlicense"),
+    # Creative Commons names without the steward's.
+    ("cc-by-4.0", " attribution ", VERSIONED, "attribution 4 0 international"),
+    ("cc-by-3.0", " attribution ", VERSIONED, "attribution 3 0 unported"),
+    ("cc-by-sa-4.0", " attribution ", VERSIONED, "attribution share ?alike 4 0(?: international)?"),
+    ("cc-by-sa-3.0", " attribution ", VERSIONED, "attribution share ?alike 3 0(?: unported)?"),
+    ("cc-by-nc-4.0", " attribution ", VERSIONED, "attribution non ?commercial 4 0(?: international)?"),
+    ("cc-by-nd-4.0", " attribution ", VERSIONED, "attribution no ?deriv(?:ative)?s 4 0(?: international)?"),
+    ("cc-by-nc-sa-4.0", " attribution ", VERSIONED, "attribution non ?commercial share ?alike 4 0(?: international)?"),
+    ("cc-by-nc-nd-4.0", " attribution ", VERSIONED, "attribution non ?commercial no ?deriv(?:ative)?s 4 0(?: international)?"),
+    # Notices at the head of source files, and the first words of whole license texts.
+    ("gpl-2", "general public", VERSIONED, f"(?:gnu )?general public licen[sc]e {PUBLISHED} 2{LATER}"),
+    ("gpl-3", "general public", VERSIONED, f"(?:gnu )?general public licen[sc]e {PUBLISHED} 3{LATER}"),
+    ("lgpl-2.1", "general public", VERSIONED, f"(?:gnu )?lesser general public licen[sc]e {PUBLISHED} 2 1{LATER}"),
+    ("lgpl-3", "general public", VERSIONED, f"(?:gnu )?lesser general public licen[sc]e {PUBLISHED} 3{LATER}"),
+    ("agpl-3", "affero", VERSIONED, f"(?:gnu )?affero general public licen[sc]e {PUBLISHED} 3{LATER}"),
+    ("unlicense", "unencumbered", VERSIONED, "this is free and unencumbered software released into the public domain"),
+    ("zlib", "held liable", VERSIONED, "in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("bsl-1.0", "accompanying documentation covered", VERSIONED, "obtaining a copy of the software and accompanying documentation covered by this license"),
+    # Addresses of license texts.
+    ("apache-2.0", "apache org", TAG, "apache org licenses license 2 0(?: txt| html)?"),
+    ("apache-2.0", "opensource org", TAG, "opensource org licenses? apache 2 0"),
+    ("mit", "opensource org", TAG, "opensource org licenses? mit(?: license)?"),
+    ("isc", "opensource org", TAG, "opensource org licenses? isc"),
+    ("bsd-2-clause", "opensource org", TAG, "opensource org licenses? bsd 2 clause"),
+    ("bsd-3-clause", "opensource org", TAG, "opensource org licenses? bsd 3 clause"),
+    ("gpl-2", "opensource org", TAG, "opensource org licenses? gpl 2 0"),
+    ("gpl-3", "opensource org", TAG, "opensource org licenses? gpl 3 0"),
+    ("gpl-3", "gnu org", TAG, "gnu org licenses gpl 3 0(?: txt| html)?"),
+    ("lgpl-3", "gnu org", TAG, "gnu org licenses lgpl 3 0(?: txt| html)?"),
+    ("agpl-3", "gnu org", TAG, "gnu org licenses agpl 3 0(?: txt| html)?"),
+    ("mpl-2.0", "mozilla org", TAG, "mozilla org mpl 2 0"),
+    ("cc0-1.0", "creativecommons", TAG, "creativecommons org publicdomain zero 1 0"),
+)
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -113,7 +171,7 @@ def signature_rules() -> list[Rule]:
             rules.append(Rule(f"{own}: name", own, "creative commons", VERSIONED, f"creative commons {words} {v}(?: [a-z]+)? licen[sc]e"))
             rules.append(Rule(f"{own}: address", own, "creativecommons", TAG, f"creativecommons org licenses {tag} {v}"))
             rules.append(Rule(f"{own}: tag", own, " spdx ", TAG, f"spdx license identifier cc {tag} {v}"))
-    rules += [Rule(f"{label}: sentence {i}", label, keyword, priority, p) for i, (label, keyword, priority, p) in enumerate(SENTENCES)]
+    rules += [Rule(f"{label}: sentence {i}", label, keyword, priority, p) for i, (label, keyword, priority, p) in enumerate(SENTENCES + NOTICES)]
     return rules
 
 
