@@ -18,7 +18,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: Every signature has one of these in it.
 STEMS = ("licen", "copyright", " reserved ", " spdx ", "creativecommons", " public domain ", " cc ", " gpl", "lgpl", "agpl", "without restriction", "redistribution and use",
-         " bsd ", " mit ", " apache ", " cc0 ", " attribution ", "unencumbered", "mozilla org", "held liable")
+         " bsd ", " apache ", " cc0 ", " attribution ", "unencumbered", "mozilla org", "held liable")
 
 TAG, VERSIONED, NAMED = 3, 2, 1
 
