@@ -49,6 +49,11 @@ def test_every_document_has_one_place_in_few_sequences(counts):
     assert check_layouts(counts, 64) <= 1.05 * best_fit(counts, 64) + 1
 
 
+def test_few_documents_take_no_more_sequences_than_best_fit():
+    counts = {1: 1, 14: 6, 24: 12, 27: 4}
+    assert check_layouts(counts, 64) == best_fit(counts, 64)
+
+
 def test_many_documents_nearly_fill_their_sequences():
     rng = np.random.default_rng(3)
     counts = Counter(np.clip(rng.lognormal(5.8, 0.9, 20_000), 1, 1024).astype(int).tolist())
