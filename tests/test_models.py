@@ -1,5 +1,6 @@
 import datetime as dt
 import math
+import threading
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,18 @@ def test_trees_split_on_few_rows(spark, planted):
     assert training.make_pipeline("decision_tree", 5, settings).fit(few).stages[-1].numNodes > 1
 
 
+def test_leaf_sizes_are_tried_side_by_side(planted, monkeypatch):
+    """Each trial waits for the two others; one after another, they would time out."""
+    make, meeting = training.make_pipeline, threading.Barrier(3, timeout=60)
+
+    def meet(*args):
+        meeting.wait()
+        return make(*args)
+
+    monkeypatch.setattr(training, "make_pipeline", meet)
+    assert training.choose_tree_leaf(planted.where("split = 'train'"), 5).tree_min_leaf in (1, 10, 100)
+
+
 def test_last_round_is_scored_and_all_rows_train(spark, planted):
     """After one round the fitted weights differ from the initial ones, for either learner."""
     train = Pipeline(stages=training.make_pipeline("svr_rbf", 5).getStages()[:-1]).fit(planted).transform(planted.where("split = 'train'"))
