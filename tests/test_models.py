@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import threading
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from zonecast.models import features as fx
 from zonecast.models import training
-from zonecast.models.neural import KernelSVR, MLPRegressor, _average_blocks
+from zonecast.models.neural import KernelSVR, MLPRegressor, _average_blocks, rff_basis, rff_map
 from zonecast.operators import evaluation, panel, splits
 
 
@@ -147,3 +148,14 @@ def test_averages_do_not_depend_on_the_order_of_blocks():
         (found,) = _average_blocks(pa.RecordBatch.from_pylist(rows[i : i + 7]) for i in range(0, 40, 7))
         assert want is None or found.equals(want)
         want = found
+
+
+def test_kernel_features_take_the_memory_of_one_array():
+    x = np.random.default_rng(5).normal(size=(5_000, 13))
+    w, b = rff_basis(13, 400, 0.1, seed=1)
+    tracemalloc.start()
+    found = rff_map(x, w, b)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 1.2 * found.nbytes
+    assert np.array_equal(found, np.sqrt(2.0 / 400) * np.cos(x @ w + b))
