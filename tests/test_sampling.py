@@ -63,3 +63,11 @@ def test_bernoulli_with_nulls_nan_and_repeats(spark):
     nan_rows = a.where(F.isnan("v") & F.col("zone").isNull()).count()
     assert 0 < nan_rows < 300
     assert a.exceptAll(df).count() == 0
+
+
+def test_only_rows_that_the_sample_may_hold_are_brought_together(spark):
+    single = spark.range(20000).selectExpr("id", "cast(id AS double) AS v")
+    twice = spark.range(500).selectExpr("-1 - id AS id", "if(id % 2 = 0, double('NaN'), null) AS v")
+    held = sampling._eligible(single.union(twice).union(twice), "__h", 0.1, 42)
+    assert held.where("id < 0").count() == 1000
+    assert 1800 < held.where("id >= 0").count() < 2200
