@@ -45,3 +45,19 @@ def test_batch_rules_match_the_worked_case(spark):
     assert still_open == [(13, 1), (15, 1)]
     closed = sorted((r["window_start"].hour, r["pickup_count"]) for r in hourly.closed_windows_batch(df).collect())
     assert closed == [(10, 3), (11, 1)]
+
+
+def test_few_tasks_keep_the_open_windows(spark, tmp_dir):
+    src, out, ckpt = (os.path.join(tmp_dir, n) for n in ("src", "out", "ckpt"))
+    os.makedirs(src)
+    _land(src, "a.csv", ["10:05", "10:50", "13:10"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = hourly.start_hourly_stream(spark, src, out, ckpt, fmt="csv")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+        hourly.run_until_drained(query)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == hourly.STATE_TASKS
+    assert _rows(spark, out) == [("10:00", 2)]

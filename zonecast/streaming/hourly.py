@@ -45,6 +45,10 @@ class StreamSpec:
 
 SPEC = StreamSpec()
 
+# Tasks that keep the stream's open windows.  Trips are counted per zone and hour before they get there,
+# so the windows are few however many trips arrive, while each task writes its state in every batch.
+STATE_TASKS = 8
+
 
 def read_trip_stream(
     spark: SparkSession, source_dir: str, fmt: str = "csv", max_files_per_trigger: int | None = None
@@ -103,10 +107,12 @@ def start_hourly_stream(
     # them against the previous batch's watermark (to allow chained stateful operators),
     # which lets a late row reopen a window that was already written.
     # The query keeps a copy of the session settings taken when it starts, so the
-    # caller's own value is restored right after.
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    # caller's own values are restored right after.
+    tasks = min(STATE_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    own = {"spark.sql.streaming.statefulOperator.allowMultiple": "false", "spark.sql.shuffle.partitions": str(tasks)}
+    previous = {key: spark.conf.get(key, None) for key in own}
+    for key, value in own.items():
+        spark.conf.set(key, value)
     counts = hourly_zone_counts(read_trip_stream(spark, source_dir, fmt, max_files_per_trigger), spec)
     writer = (
         counts.writeStream.outputMode("append")
@@ -121,10 +127,11 @@ def start_hourly_stream(
     try:
         return writer.start()
     finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_until_drained(query: StreamingQuery, timeout_s: float | None = None) -> None:
