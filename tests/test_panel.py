@@ -55,3 +55,17 @@ def test_panel_means_and_nan(spark):
     assert [r["pickup_count"] for r in out] == [2, 1]
     assert out[0]["avg_fare"] == 15.0
     assert out[1]["avg_fare"] != out[1]["avg_fare"]
+
+
+def test_history_of_few_rows_takes_few_tasks(spark):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        rows = [(zone, H0 + dt.timedelta(hours=h), h + 1) for zone in (1, 2) for h in range(3)]
+        out = panel.add_lags(panel.by_zone(panel_df(spark, rows))).cache()
+        assert sorted((r["PULocationID"], r["lag_1h"] or 0) for r in out.collect()) == [(1, 0), (1, 1), (1, 2), (2, 0), (2, 1), (2, 2)]
+        assert out.rdd.getNumPartitions() == 1
+        out.unpersist()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [panel.tasks_for(n) for n in (0, panel.TASK_ROWS, panel.TASK_ROWS + 1)] == [1, 1, 2]
