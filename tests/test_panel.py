@@ -1,7 +1,9 @@
 import datetime as dt
 
-from helpers import panel_df
+from helpers import panel_df, trip, trips_df
 from zonecast.operators import panel
+from zonecast.plans.batch import TRIPS_TABLE, batch_run, table_path, zone_taxi_balance
+from zonecast.session import path_exists
 
 H0 = dt.datetime(2024, 1, 1, 0)
 
@@ -69,3 +71,12 @@ def test_history_of_few_rows_takes_few_tasks(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert [panel.tasks_for(n) for n in (0, panel.TASK_ROWS, panel.TASK_ROWS + 1)] == [1, 1, 2]
+
+
+def test_one_pass_over_clean_trips_stores_no_table(spark, tmp_dir):
+    trips_df(spark, [trip(), trip(), trip(fare_amount=-1.0)]).write.parquet(table_path(tmp_dir, TRIPS_TABLE))
+    assert [(r["LocationID"], r["pickups"], r["dropoffs"]) for r in zone_taxi_balance(spark, tmp_dir).orderBy("LocationID").collect()] == [(5, 1, 0), (6, 0, 1)]
+    run = batch_run(spark, tmp_dir)
+    assert not path_exists(spark, run.clean_table_path)
+    run.write_clean_table()
+    assert run.clean_once().inputFiles()[0].startswith(f"file://{run.clean_table_path}")
